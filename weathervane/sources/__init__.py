@@ -9,6 +9,7 @@ from weathervane.sources.records import (
     read_records,
     read_stations,
     read_topic,
+    stream_topic,
     table_path,
     write_kafka,
     write_records,
@@ -24,6 +25,7 @@ __all__ = [
     "read_records",
     "read_stations",
     "read_topic",
+    "stream_topic",
     "table_path",
     "write_kafka",
     "write_records",

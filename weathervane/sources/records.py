@@ -37,16 +37,21 @@ def read_records(
     streaming: bool = False,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Raw records of one archived topic, as a table or as a stream.
 
-    The explicit schema avoids inference; on a stream, each new file in the
-    folder is a new slice of the log.
+    The explicit schema avoids inference. A stream reads a folder: each new
+    file in it is a new slice of the log, picked up in name order, at most
+    ``max_files_per_trigger`` per micro-batch; ``file_glob`` restricts the
+    folder to matching file names.
     """
     if streaming:
         reader = spark.readStream.schema(RAW_RECORD).format(fmt)
         if max_files_per_trigger is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if file_glob is not None:
+            reader = reader.option("pathGlobFilter", file_glob)
         return _typed(reader.load(path))
     return _typed(spark.read.schema(RAW_RECORD).format(fmt).load(path))
 
@@ -74,6 +79,11 @@ def read_topic(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
     return spread(read_records(spark, table_path(source_dir, topic)))
 
 
+def stream_topic(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
+    """Stream of an archived topic stored as ``<source_dir>/<topic>.parquet``."""
+    return read_records(spark, source_dir, streaming=True, file_glob=f"{topic}.parquet")
+
+
 def read_kafka(
     spark: SparkSession,
     bootstrap_servers: str,
