@@ -563,8 +563,8 @@ ALERT_READING_PAIRS_SQL = with_ctes(
     CLASSIFIED_READINGS, CLASSIFIED_ALERTS, BAND_PAIRS, query="SELECT * FROM pairs"
 )
 
-# All eleven reports in the long layout.
-_ALL_REPORT_ROWS = """
+# All eleven reports in the long layout (a query over the CTEs above).
+ALL_REPORT_ROWS_QUERY = """
 SELECT 1 AS report, station AS group_value, 'count' AS metric, count(*)::DOUBLE AS value
   FROM valid_readings GROUP BY station
 UNION ALL SELECT 2, location, 'count', count(*)::DOUBLE FROM valid_readings GROUP BY location
@@ -586,11 +586,11 @@ UNION ALL SELECT 11, station, 'averageTemp',
   FROM pairs WHERE is_red AND is_recent GROUP BY station
 """
 
-WEATHER_REPORTS_ALL_SQL = with_ctes(CLASSIFIED_READINGS, CLASSIFIED_ALERTS, BAND_PAIRS, query=_ALL_REPORT_ROWS)
+WEATHER_REPORTS_ALL_SQL = with_ctes(CLASSIFIED_READINGS, CLASSIFIED_ALERTS, BAND_PAIRS, query=ALL_REPORT_ROWS_QUERY)
 
 JOINED_REPORTS_FROM_PAIRS_SQL = with_ctes(
     CLASSIFIED_READINGS,
     CLASSIFIED_ALERTS,
     BAND_PAIRS,
-    query="SELECT * FROM (" + _ALL_REPORT_ROWS + ") r WHERE report IN (7, 8, 9, 11)",
+    query="SELECT * FROM (" + ALL_REPORT_ROWS_QUERY + ") r WHERE report IN (7, 8, 9, 11)",
 )

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weathervane.plans.reports import DEFAULT_AS_OF, REPORT_NAMES, REPORTS
+from weathervane.plans.reports import ALL_REPORT_ROWS_QUERY, DEFAULT_AS_OF, REPORT_NAMES, REPORTS
+from weathervane.plans.sql import BAND_PAIRS, CLASSIFIED_ALERTS, CLASSIFIED_READINGS, with_ctes
 from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, STATION_FEED, stream_topic
 from weathervane.sources.workspace import new_run_dir
 from weathervane.streaming.fanout import fanout_table, start_fanout_stream
@@ -161,3 +162,15 @@ def station_feed_fanout_stream(spark: SparkSession, source_dir: str) -> DataFram
     q = start_fanout_stream(stream_topic(spark, source_dir, STATION_FEED), f"{root}/out", f"{root}/checkpoint")
     q.awaitTermination()
     return fanout_table(spark, f"{root}/out")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL: the final state of the single-input report streams equals the
+# batch reports over the whole input.
+
+SINGLE_INPUT_REPORT_ROWS_SQL = with_ctes(
+    CLASSIFIED_READINGS,
+    CLASSIFIED_ALERTS,
+    BAND_PAIRS,
+    query="SELECT * FROM (" + ALL_REPORT_ROWS_QUERY + ") r WHERE report IN (1, 2, 3, 4, 5, 6, 10)",
+)

@@ -3,24 +3,33 @@
 Everything goes under the shared folder named by the session's
 ``spark.checkpoint.dir``, which every executor can reach. Each run takes a new
 sub-folder, so nothing is ever cleared or overwritten in place.
+
+A cluster session must name that folder. Only a single-machine session
+(``local`` master) that names none gets a fresh temporary folder, which is
+then recorded in the session so later jobs share it.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder from the session settings."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get(CHECKPOINT_DIR, None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir() if hasattr(spark, "sparkContext") else None
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_DIR} is not set; point it at a folder shared by all executors")
+        folder = tempfile.mkdtemp(prefix="weathervane-")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir() or folder
     return folder.rstrip("/")
 
 

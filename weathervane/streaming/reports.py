@@ -210,3 +210,26 @@ def latest_rows(spark: SparkSession, results: ResultsTable, reports: tuple[int,
     if reports is not None:
         rows = rows.where(F.col("report").isin(list(reports)))
     return rows.select(*REPORT_COLUMNS)
+
+
+def start_update_merge_stream(
+    updates_stream: DataFrame,
+    results: ResultsTable,
+    tag: str,
+    checkpoint_dir: str,
+    order: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Merge a stream of report updates (long layout plus an ``order`` column)
+    into a results table; within a micro-batch the last update per key wins,
+    and a retried batch replaces its own earlier write."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        results.merge_batch(batch, tag, batch_id, order=order)
+
+    return (
+        updates_stream.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
