@@ -44,6 +44,19 @@ BAD_DATE = "bad_date"
 ON_ERROR_MODES = ("drop", "fail")
 
 
+def _first_reason(reason: Column) -> Column:
+    """The classification's reason column, kept opaque to filter pushdown.
+
+    Pushing a filter on ``reason`` below the classification would copy the
+    JSON parse into the filter once for every field it checks, and below a
+    repartition it would run before the input is spread. The leading branch
+    never fires (partition ids are never negative), but marks the column as
+    non-deterministic, so Catalyst evaluates the filter on the computed column
+    and each record is parsed exactly once.
+    """
+    return F.when(F.spark_partition_id() < F.lit(0), F.lit(None).cast("string")).otherwise(reason)
+
+
 def _parsed(raw: DataFrame) -> DataFrame:
     """Raw columns plus the parsed variant ``_v`` and the malformed flag."""
     v = parse_json_value(F.col("value"))
@@ -88,7 +101,7 @@ def classify_readings(raw: DataFrame) -> DataFrame:
         )
         .when(F.col("temperature").isNull(), F.lit(BAD_TEMPERATURE))
     )
-    return typed.withColumn("reason", reason).select(
+    return typed.select(
         "log_partition",
         "log_offset",
         "key",
@@ -98,7 +111,7 @@ def classify_readings(raw: DataFrame) -> DataFrame:
         "station",
         "location",
         "temperature",
-        "reason",
+        _first_reason(reason).alias("reason"),
     )
 
 
@@ -127,7 +140,7 @@ def classify_alerts(raw: DataFrame) -> DataFrame:
         )
         .when(F.col("alert_date").isNull(), F.lit(BAD_DATE))
     )
-    return typed.withColumn("reason", reason).select(
+    return typed.select(
         "log_partition",
         "log_offset",
         "key",
@@ -138,7 +151,7 @@ def classify_alerts(raw: DataFrame) -> DataFrame:
         "location",
         "type",
         "alert_date",
-        "reason",
+        _first_reason(reason).alias("reason"),
     )
 
 
@@ -160,8 +173,9 @@ def classify_station_feed(raw: DataFrame) -> DataFrame:
         .when(F.col("_not_object"), F.lit(MALFORMED_JSON))
         .when(~(F.col("_payload_ok") & F.col("_id_ok")), F.lit(MISSING_ID))
     )
-    return typed.withColumn("reason", reason).select(
-        "log_partition", "log_offset", "key", "value", "ts", "station_id", "station", "location", "reason"
+    return typed.select(
+        "log_partition", "log_offset", "key", "value", "ts", "station_id", "station", "location",
+        _first_reason(reason).alias("reason"),
     )
 
 
