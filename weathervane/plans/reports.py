@@ -262,6 +262,88 @@ def reports_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> dict[i
     }
 
 
+def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> DataFrame:
+    """All eleven reports in the long layout from the (station, location)
+    reading statistics and the (station, type) alert counts.
+
+    One ``GROUPING SETS ((station), (location), ())`` aggregate rolls the
+    statistics up to every station-keyed report (1, 3, 7, 10, 11), every
+    location-keyed one (2, 4, 8) and the overall one (9) at once; another over
+    (station), (type) gives reports 5 and 6. Each input is read by one chain of
+    operators, so nothing upstream is computed twice. Rows of the conditional
+    reports (7, 8, 9, 11) exist only for groups with a matching pair.
+    """
+    rolled = stats.groupingSets([["station"], ["location"], []], "station", "location").agg(
+        F.grouping_id().alias("_set"),
+        F.sum("n").alias("count"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        F.sum("total").alias("total"),
+        F.min("red_lo").alias("red_lo"),
+        F.max("recent_hi").alias("recent_hi"),
+        F.sum("rr_total").alias("rr_total"),
+        F.sum("rr_n").alias("rr_n"),
+    )
+    lo_seeded = F.least(F.col("lo"), F.lit(1000.0))
+    hi_seeded = F.greatest(F.col("hi"), F.lit(-1000.0))
+
+    def rows(group: Column, entries: list[tuple[int, str, Column]]) -> Column:
+        return F.array(
+            *[
+                F.struct(
+                    F.lit(n).alias("report"),
+                    group.cast("string").alias("group_value"),
+                    F.lit(m).alias("metric"),
+                    v.cast("double").alias("value"),
+                )
+                for n, m, v in entries
+            ]
+        )
+
+    by_station = rows(
+        F.col("station"),
+        [
+            (1, "count", F.col("count")),
+            (3, "minTemp", lo_seeded),
+            (3, "maxTemp", hi_seeded),
+            (7, "minTemperature", F.col("red_lo")),
+            (10, "averageTemp", F.col("total").cast("double") / F.col("count")),
+            (11, "averageTemp", F.when(F.col("rr_n") > 0, F.col("rr_total").cast("double") / F.col("rr_n"))),
+        ],
+    )
+    by_location = rows(
+        F.col("location"),
+        [
+            (2, "count", F.col("count")),
+            (4, "minTemperature", to_fahrenheit(lo_seeded)),
+            (4, "maxTemperature", to_fahrenheit(hi_seeded)),
+            (8, "maxTemp", F.col("recent_hi")),
+        ],
+    )
+    overall = rows(F.lit(RED), [(9, "minTemp", F.col("red_lo"))])
+    # grouping_id: 1 = grouped by station, 2 = by location, 3 = overall.
+    reading_rows = rolled.select(
+        F.inline(
+            F.when(F.col("_set") == 1, by_station).when(F.col("_set") == 2, by_location).otherwise(overall)
+        )
+    )
+    counted = alert_counts.groupingSets([["station"], ["type"]], "station", "type").agg(
+        F.grouping_id().alias("_set"), F.sum("n").alias("count")
+    )
+    alert_rows = counted.select(
+        F.inline(
+            F.when(F.col("_set") == 1, rows(F.col("station"), [(5, "count", F.col("count"))])).otherwise(
+                rows(F.col("type"), [(6, "count", F.col("count"))])
+            )
+        )
+    )
+    return (
+        reading_rows.unionByName(alert_rows)
+        .where(F.col("value").isNotNull())
+        .select(*REPORT_COLUMNS)
+    )
+
+
 def all_reports(readings: DataFrame, alerts: DataFrame, as_of: str | None) -> dict[int, DataFrame]:
     """The eleven reports as lazy DataFrames sharing one plan."""
     stats = reading_band_statistics(readings, alerts, as_of)
@@ -270,8 +352,9 @@ def all_reports(readings: DataFrame, alerts: DataFrame, as_of: str | None) -> di
 
 
 def all_report_rows(readings: DataFrame, alerts: DataFrame, as_of: str | None) -> DataFrame:
-    reports = all_reports(readings, alerts, as_of)
-    return union_all([as_report_rows(n, reports[n]) for n in sorted(reports)])
+    stats = reading_band_statistics(readings, alerts, as_of)
+    alert_counts = alerts.groupBy("station", "type").agg(F.count(F.lit(1)).alias("n"))
+    return report_rows_from_statistics(stats, alert_counts)
 
 
 def run_all_reports(
@@ -282,28 +365,25 @@ def run_all_reports(
     as_of: str | None = DEFAULT_AS_OF,
     on_error: str = "drop",
 ) -> DataFrame:
-    """Compute the eleven reports in one run and write each to its own table
-    ``<out_dir>/<report name>``; returns them read back in the long layout.
-
-    Alerts are decoded once into ``<out_dir>/alerts`` because two plans read
-    them; readings are decoded once inside the single job that builds the
-    per (station, location) statistics. Every report then rolls up from
-    those small tables.
+    """Compute the eleven reports in one run and write each to its own table,
+    ``<out_dir>/reports/report=<n>``; returns them read back in the long layout.
+
+    Two jobs: alerts are decoded once into ``<out_dir>/alerts`` (the band
+    counts and the alert counts both read them); then one job decodes the
+    readings, counts alerts in each reading's band, aggregates to partial
+    statistics per (station, location), rolls them up to every report and
+    writes the results.
     """
     decode_alerts(raw_alerts, on_error).write.mode("overwrite").parquet(f"{out_dir}/alerts")
     alerts = spark.read.parquet(f"{out_dir}/alerts")
     readings = decode_readings(raw_readings, on_error)
-    reading_band_statistics(readings, alerts, as_of).write.mode("overwrite").parquet(f"{out_dir}/reading_stats")
-    alerts.groupBy("station", "type").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-        f"{out_dir}/alert_counts"
-    )
-    reports = reports_from_statistics(
-        spark.read.parquet(f"{out_dir}/reading_stats"), spark.read.parquet(f"{out_dir}/alert_counts")
+    stats = reading_band_statistics(readings, alerts, as_of)
+    alert_counts = alerts.groupBy("station", "type").agg(F.count(F.lit(1)).alias("n"))
+    report_rows_from_statistics(stats, alert_counts).write.mode("overwrite").partitionBy("report").parquet(
+        f"{out_dir}/reports"
     )
-    for n, df in reports.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{REPORT_NAMES[n]}")
-    return union_all(
-        [as_report_rows(n, spark.read.parquet(f"{out_dir}/{REPORT_NAMES[n]}")) for n in sorted(reports)]
+    return spark.read.parquet(f"{out_dir}/reports").select(
+        F.col("report").cast("int").alias("report"), "group_value", "metric", "value"
     )
 
 
@@ -456,24 +536,33 @@ def weather_reports_all(spark: SparkSession, source_dir: str, as_of: str | None
 
 
 def report_results_encode(spark: SparkSession, source_dir: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
-    """Every report result as the keyed JSON record its result topic carries."""
-    readings, alerts = _inputs(spark, source_dir)
-    return encode_report_rows(all_report_rows(readings, alerts, as_of))
+    """Every report result as the keyed JSON record its result topic carries,
+    from one run of all reports."""
+    out = new_run_dir(spark, "report-records")
+    rows = run_all_reports(
+        spark,
+        read_topic(spark, source_dir, READINGS_TOPIC),
+        read_topic(spark, source_dir, ALERTS_TOPIC),
+        out,
+        as_of,
+    )
+    return encode_report_rows(rows)
 
 
 def joined_reports_from_pairs(
     spark: SparkSession, source_dir: str, as_of: str | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Second stage after the join: store the pairs table, then aggregate it
-    into reports 7, 8, 9 and 11, each written to its own table."""
+    into reports 7, 8, 9 and 11, each written to its own table
+    ``<run folder>/reports/report=<n>``."""
     out = new_run_dir(spark, "joined-reports")
     readings, alerts = _inputs(spark, source_dir)
     alert_reading_pairs_of(readings, alerts, as_of).write.mode("overwrite").parquet(f"{out}/pairs")
     reports = joined_reports_of_pairs(spark.read.parquet(f"{out}/pairs"))
-    for n, df in reports.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out}/{REPORT_NAMES[n]}")
-    return union_all(
-        [as_report_rows(n, spark.read.parquet(f"{out}/{REPORT_NAMES[n]}")) for n in sorted(reports)]
+    rows = union_all([as_report_rows(n, reports[n]) for n in sorted(reports)])
+    rows.write.mode("overwrite").partitionBy("report").parquet(f"{out}/reports")
+    return spark.read.parquet(f"{out}/reports").select(
+        F.col("report").cast("int").alias("report"), "group_value", "metric", "value"
     )
 
 
