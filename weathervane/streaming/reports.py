@@ -9,8 +9,15 @@
   watermarks on both sides), and a second stream aggregates that table.
 
 Every query has its own checkpoint and writes its updates to a
-:class:`~weathervane.streaming.results.ResultsTable`. Aggregate state lives in
-RocksDB, so it can grow past executor memory.
+:class:`~weathervane.streaming.results.ResultsTable`.
+
+State stores are chosen per query. Report state is one small row per station,
+location or type - bounded by the number of groups, not by the input - so it
+stays in executor memory (the default provider), which commits far faster
+than RocksDB. Join state grows with the event rate times the lateness
+allowance, so the band join keeps it in RocksDB, which spills to local disk.
+The provider a query starts with is recorded in its checkpoint and kept on
+every restart.
 """
 
 from __future__ import annotations
@@ -29,6 +36,8 @@ from weathervane.schemas import REPORT_COLUMNS
 from weathervane.streaming.results import ResultsTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 # Lateness allowed on each join input: the band's full width plus a second.
 # A smaller delay would drop readings that arrive with their own alert's time.
@@ -39,9 +48,18 @@ ALERT_REPORTS = (5, 6)
 JOINED_REPORTS = (7, 8, 9, 11)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (set before a query first starts)."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+def _start_with_state_store(spark: SparkSession, provider: str, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query with a given state store provider, leaving the session's
+    own setting as it was."""
+    before = spark.conf.get(_PROVIDER_CONF, None)
+    spark.conf.set(_PROVIDER_CONF, provider)
+    try:
+        return start()
+    finally:
+        if before is None:
+            spark.conf.unset(_PROVIDER_CONF)
+        else:
+            spark.conf.set(_PROVIDER_CONF, before)
 
 
 def single_input_report(typed: DataFrame, report: int) -> DataFrame:
@@ -70,14 +88,14 @@ def _start_update_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         results.merge_batch(as_report_rows(report, batch), tag, batch_id)
 
-    return (
+    writer = (
         aggregate.writeStream.outputMode("update")
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"{REPORT_NAMES[report]}-{tag}")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return _start_with_state_store(aggregate.sparkSession, MEMORY_PROVIDER, writer.start)
 
 
 def start_report_stream(
@@ -170,15 +188,15 @@ def start_pairs_stream(
     delay: str = DEFAULT_JOIN_DELAY,
 ) -> StreamingQuery:
     """First stage: append band pairs to the pairs table (exactly once)."""
-    return (
+    writer = (
         stream_pairs(alerts_stream, readings_stream, as_of, delay=delay)
         .writeStream.format("parquet")
         .option("path", pairs_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return _start_with_state_store(alerts_stream.sparkSession, ROCKSDB_PROVIDER, writer.start)
 
 
 def pairs_schema(spark: SparkSession):

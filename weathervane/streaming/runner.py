@@ -31,7 +31,6 @@ from weathervane.streaming.reports import (
     start_joined_report_stream,
     start_pairs_stream,
     start_report_stream,
-    use_rocksdb_state,
 )
 from weathervane.streaming.results import ResultsTable
 
@@ -102,7 +101,6 @@ def run_report_streams(
     continuous trigger every query starts at once and keeps running; the
     queries are returned so the caller can stop them.
     """
-    use_rocksdb_state(spark)
     once = trigger is None or trigger.get("availableNow") or trigger.get("once")
     needs_readings = any(r in READING_REPORTS or r in JOINED_REPORTS for r in reports)
     needs_alerts = any(r in ALERT_REPORTS or r in JOINED_REPORTS for r in reports)
