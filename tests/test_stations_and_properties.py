@@ -13,11 +13,6 @@ from weathervane.plans import reports as R
 from weathervane.plans.records import readings_decode
 from weathervane.plans.stations import checked_stations, fanout_records, fanout_rows, publish_stations
 from weathervane.operators.decode import decode_readings
-from weathervane.schemas import STATIONS
-
-
-def _stations(spark, rows):
-    return spark.createDataFrame(rows, STATIONS.simpleString().replace("id:bigint", "id:bigint"))
 
 
 def test_station_key_check(spark):
@@ -101,3 +96,25 @@ def test_results_do_not_depend_on_partitioning(spark, sf):
         )
     )
     assert base == shuffled
+
+
+def test_encoded_records_parse_back_to_the_reports(spark, sf):
+    encoded = [(r.report, r.key, r.value) for r in R.report_results_encode(spark, sf).collect()]
+    rows = R.weather_reports_all(spark, sf).collect()
+    group_field = {n: g for n, (g, _) in R.REPORTS.items()}
+    seen = 0
+    for r in rows:
+        candidates = [json.loads(v) for n, k, v in encoded if n == r.report and k == r.group_value]
+        match = [c for c in candidates if r.metric in c]
+        assert len(match) == 1, r
+        value = match[0][r.metric]
+        if r.metric == "count":
+            assert isinstance(value, int) and value == r.value
+        else:
+            assert isinstance(value, str) and float(value) == pytest.approx(r.value, rel=1e-9)
+        if r.report != 9:
+            assert match[0][group_field[r.report]] == r.group_value
+        else:
+            assert set(match[0]) == {"minTemp"}
+        seen += 1
+    assert seen == len(encoded) > 0

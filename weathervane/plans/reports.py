@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weathervane.functions.formatting import exact_mean, exact_sum, to_fahrenheit
+from weathervane.functions.formatting import exact_mean, exact_sum, number_to_text, to_fahrenheit
 from weathervane.operators.aggregates import (
     count_by,
     mean_by,
@@ -390,7 +390,7 @@ def run_all_reports(
 # Field names of each report's JSON records, and whether the value is a count.
 def _record_json(report: int, metric: str) -> Column:
     group, _ = REPORTS[report]
-    value = F.col("value").cast("long") if metric == "count" else F.col("value").cast("string")
+    value = F.col("value").cast("long") if metric == "count" else number_to_text(F.col("value"))
     fields = [] if report == 9 else [F.col("group_value").alias(group)]
     return F.to_json(F.struct(*fields, value.alias(metric)))
 
@@ -537,7 +537,8 @@ def weather_reports_all(spark: SparkSession, source_dir: str, as_of: str | None
 
 def report_results_encode(spark: SparkSession, source_dir: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """Every report result as the keyed JSON record its result topic carries,
-    from one run of all reports."""
+    from one run of all reports; the records are written to one topic folder
+    per report (``<run folder>/topics/report=<n>``) and returned from there."""
     out = new_run_dir(spark, "report-records")
     rows = run_all_reports(
         spark,
@@ -546,7 +547,8 @@ def report_results_encode(spark: SparkSession, source_dir: str, as_of: str | Non
         out,
         as_of,
     )
-    return encode_report_rows(rows)
+    write_result_topics(encode_report_rows(rows), f"{out}/topics")
+    return spark.read.parquet(f"{out}/topics").select(F.col("report").cast("int").alias("report"), "key", "value")
 
 
 def joined_reports_from_pairs(

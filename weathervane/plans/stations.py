@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weathervane.functions.formatting import format_alert_date
+from weathervane.functions.formatting import format_alert_date, format_temperature
 from weathervane.operators.decode import decode_station_feed
 from weathervane.sources.records import STATION_FEED, STATION_TABLE, read_stations, read_topic, table_path
 
@@ -85,7 +85,7 @@ def fanout_rows(events: DataFrame) -> DataFrame:
     """Two rows per station event: a simulated reading and a simulated alert,
     both keyed by station id and carrying the record's position and time."""
     tenths = F.pmod(_draw("temperature"), F.lit(TEMPERATURE_STEPS)) + F.lit(TEMPERATURE_LOW_TENTHS)
-    temperature = F.format_string("%.1f", tenths.cast("double") / F.lit(10.0))
+    temperature = format_temperature(tenths.cast("double") / F.lit(10.0))
     alert_type = F.element_at(F.array(*[F.lit(t) for t in ALERT_TYPES]), (F.pmod(_draw("type"), F.lit(2)) + 1).cast("int"))
     base = ["log_partition", "log_offset", "ts", "station_id", "station", "location"]
     return events.select(
