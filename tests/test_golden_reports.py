@@ -2,7 +2,8 @@
 
 Nine readings and seven alerts pin the band edges, the exact type match, the
 two-hour recency cut-off, pairs counted once per alert, and stations that share
-a name under different ids. Expected values were worked out by hand.
+a name under different ids. Expected values were worked out by hand. The
+stations, places and values are made up for the test.
 """
 
 import pytest

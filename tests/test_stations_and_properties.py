@@ -16,6 +16,7 @@ from weathervane.operators.decode import decode_readings
 
 
 def test_station_key_check(spark):
+    # Station rows here and below are made up for the test.
     ok = spark.createDataFrame([(1, "a ", None), (2, None, "x")], "id long, name string, location string")
     assert sorted(tuple(r) for r in checked_stations(ok).collect()) == [(1, "a ", None), (2, None, "x")]
     dup = spark.createDataFrame([(1, "a", "x"), (1, "b", "y")], "id long, name string, location string")

@@ -17,14 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathervane.functions.formatting import exact_mean, exact_sum, number_to_text, to_fahrenheit
-from weathervane.operators.aggregates import (
-    count_by,
-    mean_by,
-    reading_summary_by,
-    seeded_max,
-    seeded_min,
-    temp_range_by,
-)
+from weathervane.operators.aggregates import count_by, mean_by, reading_summary_by, temp_range_by
 from weathervane.operators.band import band_join, band_match_counts
 from weathervane.operators.decode import decode_alerts, decode_readings
 from weathervane.operators import filters
