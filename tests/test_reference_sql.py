@@ -41,6 +41,7 @@ JOBS = [
     (changelogs.alert_type_running_counts, changelogs.ALERT_TYPE_RUNNING_COUNTS_SQL),
     (changelogs.late_records_by_partition, changelogs.LATE_RECORDS_BY_PARTITION_SQL),
     (stations.station_table_load, stations.STATION_TABLE_LOAD_SQL),
+    (stations.station_feed_latest, stations.STATION_FEED_LATEST_SQL),
 ]
 
 

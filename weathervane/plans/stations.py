@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from weathervane.functions.formatting import format_alert_date, format_temperature
 from weathervane.operators.decode import decode_station_feed
+from weathervane.plans.sql import CLASSIFIED_STATION_FEED, with_ctes
 from weathervane.sources.records import STATION_FEED, STATION_TABLE, read_stations, read_topic, table_path
 
 # The schema object a database change connector puts beside each row's payload.
@@ -124,7 +125,39 @@ def station_feed_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     return fanout_rows(decode_station_feed(read_topic(spark, source_dir, STATION_FEED)))
 
 
+def latest_station_events(events: DataFrame) -> DataFrame:
+    """The compacted station feed: per station id, the name and location of its
+    last change record in (record time, log partition, offset) order, with
+    that record's position and the number of change records seen.
+
+    One aggregate with partial ``max_by`` per task, so even a station with a
+    very long change history costs one small row per task before the shuffle.
+    """
+    order = F.struct("ts", "log_partition", "log_offset")
+    last = F.struct("station", "location", "ts", "log_partition", "log_offset")
+    return events.groupBy("station_id").agg(
+        F.max_by(last, order).alias("_last"), F.count(F.lit(1)).alias("records")
+    ).select("station_id", "_last.*", "records")
+
+
+def station_feed_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest name and location per station id from the station change feed."""
+    return latest_station_events(decode_station_feed(read_topic(spark, source_dir, STATION_FEED)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL
 
 STATION_TABLE_LOAD_SQL = "SELECT id, name, location FROM weather_stations"
+
+STATION_FEED_LATEST_SQL = with_ctes(
+    CLASSIFIED_STATION_FEED,
+    query="""
+    SELECT station_id, station, location, ts, log_partition, log_offset, records FROM (
+        SELECT station_id, station, location, ts, log_partition, log_offset,
+               count(*) OVER (PARTITION BY station_id) AS records,
+               row_number() OVER (PARTITION BY station_id
+                                  ORDER BY ts DESC, log_partition DESC, log_offset DESC) AS rn
+        FROM feed_classified WHERE reason IS NULL
+    ) t WHERE rn = 1""",
+)
