@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from weathervane.operators.band import band_join, band_match_counts
-from weathervane.operators.changelog import Running, hour_chunk, offset_chunk, running_aggregates
+from weathervane.operators.changelog import Running, time_chunk, offset_chunk, running_aggregates
 from weathervane.operators.lateness import lateness_by_partition
 from weathervane.schemas import RAW_RECORD
 
@@ -86,7 +86,7 @@ def test_running_aggregates_match_plain_window(spark):
     df = spark.createDataFrame(rows, "g string, ts timestamp, log_partition int, log_offset long, t double")
     order = ["ts", "log_partition", "log_offset"]
     got = running_aggregates(
-        df, ["g"], order, hour_chunk("ts"),
+        df, ["g"], order, time_chunk("ts"),
         {"n": Running("count"), "lo": Running("min", "t"), "hi": Running("max", "t"), "s": Running("sum", "t")},
     )
     w = Window.partitionBy("g").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weathervane.functions.formatting import to_fahrenheit
 from weathervane.operators.aggregates import MAX_SEED, MIN_SEED
-from weathervane.operators.changelog import Running, hour_chunk, running_aggregates
+from weathervane.operators.changelog import CHUNK_SECONDS, Running, running_aggregates, time_chunk
 from weathervane.operators.decode import decode_alerts, decode_readings
 from weathervane.operators.lateness import DEFAULT_DELAY_SECONDS, lateness_by_partition
 from weathervane.plans.sql import CLASSIFIED_ALERTS, CLASSIFIED_READINGS, with_ctes
@@ -22,7 +22,7 @@ from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, read_recor
 RECORD_ORDER = ["ts", "log_partition", "log_offset"]
 
 
-def station_running_stats_of(readings: DataFrame, chunk_hours: int = 1) -> DataFrame:
+def station_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """After each reading: its station's running count, seeded range and mean."""
     t = readings.select(
         "log_partition", "log_offset", "ts", "station",
@@ -32,7 +32,7 @@ def station_running_stats_of(readings: DataFrame, chunk_hours: int = 1) -> DataF
         t,
         group=["station"],
         order=RECORD_ORDER,
-        chunk=hour_chunk("ts", chunk_hours),
+        chunk=time_chunk("ts", chunk_seconds),
         aggs={
             "running_count": Running("count"),
             "_lo": Running("min", "temperature"),
@@ -51,14 +51,14 @@ def station_running_stats_of(readings: DataFrame, chunk_hours: int = 1) -> DataF
     )
 
 
-def location_running_stats_of(readings: DataFrame, chunk_hours: int = 1) -> DataFrame:
+def location_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """After each reading: its location's running count and seeded Fahrenheit range."""
     t = readings.select("log_partition", "log_offset", "ts", "location", "temperature")
     out = running_aggregates(
         t,
         group=["location"],
         order=RECORD_ORDER,
-        chunk=hour_chunk("ts", chunk_hours),
+        chunk=time_chunk("ts", chunk_seconds),
         aggs={
             "running_count": Running("count"),
             "_lo": Running("min", "temperature"),
@@ -75,14 +75,14 @@ def location_running_stats_of(readings: DataFrame, chunk_hours: int = 1) -> Data
     )
 
 
-def alert_running_counts_of(alerts: DataFrame, key: str, chunk_hours: int = 1) -> DataFrame:
+def alert_running_counts_of(alerts: DataFrame, key: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """After each alert: the running alert count of its station name or type."""
     t = alerts.select("log_partition", "log_offset", "ts", key)
     out = running_aggregates(
         t,
         group=[key],
         order=RECORD_ORDER,
-        chunk=hour_chunk("ts", chunk_hours),
+        chunk=time_chunk("ts", chunk_seconds),
         aggs={"running_count": Running("count")},
     )
     return out.select("log_partition", "log_offset", key, "running_count")
