@@ -10,8 +10,9 @@ plain ``from_json`` with string fields cannot do (it would turn ``17`` and
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Names that schema_of_variant gives JSON numbers.
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+# Names that schema_of_variant gives JSON numbers (decimals carry their
+# precision and scale, as in DECIMAL(3,1)).
+_INTEGRAL_AND_FLOAT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
 def parse_json_value(value: Column) -> Column:
@@ -42,12 +43,24 @@ def json_type(variant: Column, path: str) -> Column:
     return F.schema_of_variant(json_field(variant, path))
 
 
+def is_string_type(type_name: Column) -> Column:
+    """Whether a ``json_type`` result names a JSON string."""
+    return F.coalesce(type_name == F.lit("STRING"), F.lit(False))
+
+
+def is_number_type(type_name: Column) -> Column:
+    """Whether a ``json_type`` result names a JSON number."""
+    return F.coalesce(
+        type_name.isin(_INTEGRAL_AND_FLOAT_TYPES) | type_name.startswith("DECIMAL("), F.lit(False)
+    )
+
+
 def is_json_string(variant: Column, path: str) -> Column:
-    return F.coalesce(json_type(variant, path) == F.lit("STRING"), F.lit(False))
+    return is_string_type(json_type(variant, path))
 
 
 def is_json_number(variant: Column, path: str) -> Column:
-    return F.coalesce(json_type(variant, path).rlike(_NUMBER_TYPES), F.lit(False))
+    return is_number_type(json_type(variant, path))
 
 
 def is_json_object(variant: Column, path: str) -> Column:

@@ -14,7 +14,7 @@ ISO_LOCAL_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(
 
 def normalize_decimal_text(text: Column) -> Column:
     """Every comma becomes a dot (``20,5`` -> ``20.5``)."""
-    return F.regexp_replace(text, ",", ".")
+    return F.translate(text, ",", ".")
 
 
 def is_decimal_text(text: Column) -> Column:
@@ -23,10 +23,11 @@ def is_decimal_text(text: Column) -> Column:
 
 def parse_temperature_text(text: Column) -> Column:
     """Double from temperature text with a decimal comma or dot; null if not a
-    finite decimal number."""
-    norm = F.regexp_replace(normalize_decimal_text(text), r"^\s+|\s+$", "")
+    finite decimal number. The pattern check admits blanks only around the
+    number, and the cast to double ignores them."""
+    norm = normalize_decimal_text(text)
     value = norm.try_cast("double")
-    return F.when(is_decimal_text(text) & is_finite(value), value)
+    return F.when(norm.rlike(DECIMAL_TEXT) & is_finite(value), value)
 
 
 def is_finite(x: Column) -> Column:

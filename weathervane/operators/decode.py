@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weathervane.functions.json import (
-    is_json_number,
     is_json_object,
     is_json_object_text,
     is_json_string,
+    is_number_type,
+    is_string_type,
     json_double,
+    json_field,
     json_text,
+    json_type,
     parse_json_value,
 )
 from weathervane.functions.parsing import is_finite, parse_alert_date, parse_temperature_text
@@ -78,16 +81,17 @@ def classify_readings(raw: DataFrame) -> DataFrame:
         *[c for c in p.columns if c not in ("_v",)],
         is_json_string(v, "$.station").alias("_station_ok"),
         is_json_string(v, "$.location").alias("_location_ok"),
-        is_json_string(v, "$.temperature").alias("_temp_is_text"),
-        is_json_number(v, "$.temperature").alias("_temp_is_number"),
+        json_type(v, "$.temperature").alias("_temp_type"),
         json_text(v, "$.station").alias("station"),
         json_text(v, "$.location").alias("location"),
-        json_text(v, "$.temperature").alias("_temp_text"),
-        json_double(v, "$.temperature").alias("_temp_number"),
+        json_field(v, "$.temperature").alias("_temp"),
     )
+    # Each field's type is read once; the temperature's text or number is only
+    # extracted on the branch that needs it.
+    number = json_double(F.col("_temp"), "$")
     temperature = (
-        F.when(F.col("_temp_is_text"), parse_temperature_text(F.col("_temp_text")))
-        .when(F.col("_temp_is_number") & is_finite(F.col("_temp_number")), F.col("_temp_number"))
+        F.when(is_string_type(F.col("_temp_type")), parse_temperature_text(json_text(F.col("_temp"), "$")))
+        .when(is_number_type(F.col("_temp_type")) & is_finite(number), number)
     )
     typed = typed.withColumn("temperature", temperature)
     reason = (
@@ -96,7 +100,7 @@ def classify_readings(raw: DataFrame) -> DataFrame:
         .when(
             ~F.col("_station_ok")
             | ~F.col("_location_ok")
-            | ~(F.col("_temp_is_text") | F.col("_temp_is_number")),
+            | ~(is_string_type(F.col("_temp_type")) | is_number_type(F.col("_temp_type"))),
             F.lit(MISSING_FIELD),
         )
         .when(F.col("temperature").isNull(), F.lit(BAD_TEMPERATURE))
@@ -163,7 +167,7 @@ def classify_station_feed(raw: DataFrame) -> DataFrame:
     typed = p.select(
         *[c for c in p.columns if c != "_v"],
         is_json_object(v, "$.payload").alias("_payload_ok"),
-        (is_json_string(v, "$.payload.id") | is_json_number(v, "$.payload.id")).alias("_id_ok"),
+        json_type(v, "$.payload.id").alias("_id_type"),
         json_text(v, "$.payload.id").alias("station_id"),
         json_text(v, "$.payload.name").alias("station"),
         json_text(v, "$.payload.location").alias("location"),
@@ -171,7 +175,10 @@ def classify_station_feed(raw: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
         .when(F.col("_not_object"), F.lit(MALFORMED_JSON))
-        .when(~(F.col("_payload_ok") & F.col("_id_ok")), F.lit(MISSING_ID))
+        .when(
+            ~(F.col("_payload_ok") & (is_string_type(F.col("_id_type")) | is_number_type(F.col("_id_type")))),
+            F.lit(MISSING_ID),
+        )
     )
     return typed.select(
         "log_partition", "log_offset", "key", "value", "ts", "station_id", "station", "location",

@@ -39,6 +39,12 @@ def wide_report(rows: DataFrame, report: int) -> DataFrame:
     return mine.groupBy(F.col("group_value").alias(group)).agg(*cols)
 
 
+def _cores(spark: SparkSession) -> int:
+    """Tasks to spread an archived topic's micro-batches over: an archive is
+    read in as few splits as it has files or row groups."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _run(spark: SparkSession, source_dir: str, name: str, reports: tuple[int, ...], as_of: str | None) -> DataFrame:
     deployment = open_deployment(spark, new_run_dir(spark, name))
     run_report_streams(
@@ -48,6 +54,7 @@ def _run(spark: SparkSession, source_dir: str, name: str, reports: tuple[int, ..
         deployment,
         as_of,
         reports,
+        ingest_partitions=_cores(spark),
     )
     return deployment.results.latest(spark)
 
@@ -117,6 +124,7 @@ def reports_replay(spark: SparkSession, source_dir: str, as_of: str | None = DEF
         new_run_dir(spark, "stream-replay"),
         as_of,
         SINGLE_INPUT_REPORTS,
+        ingest_partitions=_cores(spark),
     )
 
 
@@ -130,13 +138,16 @@ def alert_reading_pairs_stream(spark: SparkSession, source_dir: str, as_of: str
         deployment,
         as_of,
         JOINED_REPORTS,
+        ingest_partitions=_cores(spark),
     )
     return spark.read.schema(pairs_schema(spark)).parquet(deployment.pairs)
 
 
 def _ingest(spark: SparkSession, source_dir: str, topic: str, kind: str) -> DataFrame:
     root = new_run_dir(spark, f"stream-ingest-{kind}")
-    q = start_ingest(stream_topic(spark, source_dir, topic), kind, f"{root}/table", f"{root}/checkpoint")
+    q = start_ingest(
+        stream_topic(spark, source_dir, topic), kind, f"{root}/table", f"{root}/checkpoint", partitions=_cores(spark)
+    )
     q.awaitTermination()
     return typed_table(spark, f"{root}/table", kind)
 

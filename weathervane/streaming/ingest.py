@@ -59,12 +59,19 @@ def start_ingest(
     checkpoint_dir: str,
     trigger: dict | None = None,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start decoding a raw record stream into ``table_dir``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
-    what is available, then stop).
+    what is available, then stop). ``partitions`` spreads each micro-batch
+    over that many tasks (hashing the log position) before decoding, for
+    sources that deliver a batch in fewer splits than there are cores - a
+    topic archived as one file, say. A Kafka source with enough topic
+    partitions (or ``minPartitions``) needs none.
     """
+    if partitions is not None:
+        raw_stream = raw_stream.repartition(partitions, "log_partition", "log_offset")
     writer = (
         classified_with_status(raw_stream, kind)
         .writeStream.format("parquet")
@@ -79,10 +86,15 @@ def start_ingest(
     return writer.start()
 
 
+_SCHEMAS: dict = {}
+
+
 def ingested_schema(spark: SparkSession, kind: str):
-    """Schema of an ingest table, derived from the classifier's plan."""
-    empty = spark.createDataFrame([], RAW_RECORD)
-    return classified_with_status(empty, kind).schema
+    """Schema of an ingest table, derived once from the classifier's plan."""
+    if kind not in _SCHEMAS:
+        empty = spark.createDataFrame([], RAW_RECORD)
+        _SCHEMAS[kind] = classified_with_status(empty, kind).schema
+    return _SCHEMAS[kind]
 
 
 def _read(spark: SparkSession, table_dir: str, kind: str, streaming: bool) -> DataFrame:

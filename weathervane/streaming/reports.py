@@ -32,7 +32,7 @@ from weathervane.operators.aggregates import count_by, mean_by, temp_range_by
 from weathervane.operators.band import BAND_SECONDS
 from weathervane.operators.filters import RED, is_recent, is_type
 from weathervane.plans.reports import REPORT_NAMES, as_report_rows, joined_reports_of_pairs
-from weathervane.schemas import REPORT_COLUMNS
+from weathervane.schemas import ALERTS, READINGS, REPORT_COLUMNS
 from weathervane.streaming.results import ResultsTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -199,13 +199,16 @@ def start_pairs_stream(
     return _start_with_state_store(alerts_stream.sparkSession, ROCKSDB_PROVIDER, writer.start)
 
 
-def pairs_schema(spark: SparkSession):
-    """Schema of the pairs table, derived from the join's plan."""
-    from weathervane.schemas import ALERTS, READINGS
+_PAIRS_SCHEMA: list = []
+
 
-    a = spark.createDataFrame([], ALERTS)
-    r = spark.createDataFrame([], READINGS)
-    return stream_pairs(a, r, None).schema
+def pairs_schema(spark: SparkSession):
+    """Schema of the pairs table, derived once from the join's plan."""
+    if not _PAIRS_SCHEMA:
+        a = spark.createDataFrame([], ALERTS)
+        r = spark.createDataFrame([], READINGS)
+        _PAIRS_SCHEMA.append(stream_pairs(a, r, None).schema)
+    return _PAIRS_SCHEMA[0]
 
 
 def start_joined_report_stream(

@@ -93,13 +93,15 @@ def run_report_streams(
     as_of: str | None,
     reports: tuple[int, ...] = ALL_REPORTS,
     trigger: dict | None = None,
+    ingest_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start ingest, report and join streams for ``reports``.
 
     With the default trigger (process what is available, then stop) the stages
     run one after the other and the call returns when all are done. With a
     continuous trigger every query starts at once and keeps running; the
-    queries are returned so the caller can stop them.
+    queries are returned so the caller can stop them. ``ingest_partitions``
+    is passed to :func:`~weathervane.streaming.ingest.start_ingest`.
     """
     once = trigger is None or trigger.get("availableNow") or trigger.get("once")
     needs_readings = any(r in READING_REPORTS or r in JOINED_REPORTS for r in reports)
@@ -109,11 +111,17 @@ def run_report_streams(
     stage: list[StreamingQuery] = []
     if needs_readings:
         stage.append(
-            start_ingest(readings_raw, "readings", deployment.readings, deployment.checkpoint("ingest-readings"), trigger)
+            start_ingest(
+                readings_raw, "readings", deployment.readings, deployment.checkpoint("ingest-readings"), trigger,
+                partitions=ingest_partitions,
+            )
         )
     if needs_alerts:
         stage.append(
-            start_ingest(alerts_raw, "alerts", deployment.alerts, deployment.checkpoint("ingest-alerts"), trigger)
+            start_ingest(
+                alerts_raw, "alerts", deployment.alerts, deployment.checkpoint("ingest-alerts"), trigger,
+                partitions=ingest_partitions,
+            )
         )
     started += stage
     if once:
@@ -121,19 +129,23 @@ def run_report_streams(
 
     stage = []
     results, run = deployment.results, deployment.run
+    # One stream definition per table, shared: each query still reads it with
+    # its own source and offsets.
+    typed_readings = typed_table(spark, deployment.readings, "readings", streaming=True) if needs_readings else None
+    typed_alerts = typed_table(spark, deployment.alerts, "alerts", streaming=True) if needs_alerts else None
     for report in reports:
         if report in READING_REPORTS:
-            src = typed_table(spark, deployment.readings, "readings", streaming=True)
+            src = typed_readings
         elif report in ALERT_REPORTS:
-            src = typed_table(spark, deployment.alerts, "alerts", streaming=True)
+            src = typed_alerts
         else:
             continue
         stage.append(start_report_stream(src, report, results, run, deployment.checkpoint(f"report-{report}"), trigger))
     if any(r in JOINED_REPORTS for r in reports):
         stage.append(
             start_pairs_stream(
-                typed_table(spark, deployment.alerts, "alerts", streaming=True),
-                typed_table(spark, deployment.readings, "readings", streaming=True),
+                typed_alerts,
+                typed_readings,
                 deployment.pairs,
                 deployment.checkpoint("pairs"),
                 as_of,
@@ -165,11 +177,12 @@ def replay_reports(
     root: str,
     as_of: str | None,
     reports: tuple[int, ...] = ALL_REPORTS,
+    ingest_partitions: int | None = None,
 ) -> DataFrame:
     """Recompute ``reports`` from the oldest retained record with fresh state,
     replacing the deployment's earlier results; returns the new results."""
     deployment = open_deployment(spark, root, replay=True)
-    run_report_streams(spark, readings_raw, alerts_raw, deployment, as_of, reports)
+    run_report_streams(spark, readings_raw, alerts_raw, deployment, as_of, reports, ingest_partitions=ingest_partitions)
     return deployment.results.latest(spark)
 
 
@@ -180,9 +193,10 @@ def resume_reports(
     root: str,
     as_of: str | None,
     reports: tuple[int, ...] = ALL_REPORTS,
+    ingest_partitions: int | None = None,
 ) -> DataFrame:
     """Continue the deployment's current run from its checkpoints (or start one)
     over what the inputs hold now; returns the latest results."""
     deployment = open_deployment(spark, root)
-    run_report_streams(spark, readings_raw, alerts_raw, deployment, as_of, reports)
+    run_report_streams(spark, readings_raw, alerts_raw, deployment, as_of, reports, ingest_partitions=ingest_partitions)
     return deployment.results.latest(spark)
