@@ -66,18 +66,19 @@ def _d(df, key, col):
 
 
 def test_report_relations(spark, sf):
-    q1 = R.reading_count_by_station(spark, sf)
-    q2 = R.reading_count_by_location(spark, sf)
-    assert q1.agg(F.sum("count")).first()[0] == q2.agg(F.sum("count")).first()[0] == readings_decode(spark, sf).count()
-    q5 = R.alert_count_by_station(spark, sf)
-    q6 = R.alert_count_by_type(spark, sf)
-    assert q5.agg(F.sum("count")).first()[0] == q6.agg(F.sum("count")).first()[0]
-    q7 = R.red_min_temp_by_station(spark, sf)
-    q9 = R.red_min_temp_overall(spark, sf).first()
-    assert q9.minTemp == q7.agg(F.min("minTemperature")).first()[0]
-    q3 = {r.station: (r.minTemp, r.maxTemp) for r in R.temp_range_by_station(spark, sf).collect()}
+    by_station = R.reading_count_by_station(spark, sf)
+    by_location = R.reading_count_by_location(spark, sf)
+    readings = readings_decode(spark, sf).count()
+    assert by_station.agg(F.sum("count")).first()[0] == by_location.agg(F.sum("count")).first()[0] == readings
+    alerts_by_station = R.alert_count_by_station(spark, sf)
+    alerts_by_type = R.alert_count_by_type(spark, sf)
+    assert alerts_by_station.agg(F.sum("count")).first()[0] == alerts_by_type.agg(F.sum("count")).first()[0]
+    red_min = R.red_min_temp_by_station(spark, sf)
+    red_overall = R.red_min_temp_overall(spark, sf).first()
+    assert red_overall.minTemp == red_min.agg(F.min("minTemperature")).first()[0]
+    ranges = {r.station: (r.minTemp, r.maxTemp) for r in R.temp_range_by_station(spark, sf).collect()}
     for station, avg in _d(R.avg_temp_by_station(spark, sf), "station", "averageTemp").items():
-        lo, hi = q3[station]
+        lo, hi = ranges[station]
         assert lo - 1e-9 <= avg <= hi + 1e-9 or lo == 1000.0 or hi == -1000.0
 
 
