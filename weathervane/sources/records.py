@@ -25,9 +25,8 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def _typed(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_RECORD.fields]).select(
-        *RAW_COLUMNS
-    )
+    types = {f.name: f.dataType for f in RAW_RECORD.fields}
+    return df.select(*[F.col(c).cast(types[c]).alias(c) for c in RAW_COLUMNS])
 
 
 def read_records(
