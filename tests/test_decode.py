@@ -127,3 +127,15 @@ def test_repeated_records_are_kept(spark):
     v = '{"station":"a","location":"x","temperature":"1.0"}'
     df = raw(spark, [("1", v, 0), ("1", v, 0)])
     assert decode_readings(df).count() == 2
+
+
+def test_validation_summary_fails_the_run_in_fail_mode(spark):
+    from weathervane.plans.records import validation_summary
+
+    df = raw(spark, [("1", '{"station":"a","location":"x","temperature":"1.0"}', 0), ("1", None, 1)])
+    summary = validation_summary({"standard_weather": classify_readings(df)})
+    assert [(r.source, r.reason, r.bad_records, r.total_records) for r in summary.collect()] == [
+        ("standard_weather", "null_value", 1, 2)
+    ]
+    with pytest.raises(PySparkException):
+        validation_summary({"standard_weather": classify_readings(df)}, on_error="fail").collect()

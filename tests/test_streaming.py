@@ -114,3 +114,29 @@ def test_fanout_stream_restart_adds_no_duplicates(spark, scratch):
     out = fanout_table(spark, f"{scratch}/out")
     assert out.count() == 12
     assert out.groupBy("kind").count().collect() and out.select("log_offset", "kind").distinct().count() == 12
+
+
+def test_join_keeps_rows_within_lateness_and_drops_older(spark, scratch):
+    from weathervane.streaming.runner import open_deployment, run_report_streams
+
+    def reading_at(sec, t):
+        return ("1", '{"station":"alpha","location":"north","temperature":"%s"}' % t, sec)
+
+    alert_at = ("1", '{"station":"alpha","location":"north","type":"red","date":"2024-01-01T12:00"}', 100)
+    # First micro-batch: an alert and a reading at 100 s, then readings far ahead to move the watermark.
+    _append(spark, f"{scratch}/topics/readings", [reading_at(100, "1.0"), reading_at(400, "2.0")])
+    _append(spark, f"{scratch}/topics/alerts", [alert_at, ("9", alert_at[1], 400)])
+    root = f"{scratch}/deployment"
+    dep = open_deployment(spark, root)
+    run_report_streams(spark, *_streams(spark, scratch), dep, AS_OF, (7,))
+    # Later batch: a reading 5 s from the alert (far behind the watermark of 379 s) and one
+    # near the second alert's station key that arrives within the allowance.
+    _append(spark, f"{scratch}/topics/readings", [reading_at(95, "-3.0"), ("9", READINGS[0][1], 390)], 10)
+    _append(spark, f"{scratch}/topics/alerts", [("9", alert_at[1], 399)], 10)
+    run_report_streams(spark, *_streams(spark, scratch), dep, AS_OF, (7,))
+    got = _as_dict(dep.results.latest(spark))
+    # The late -3.0 reading is behind the watermark and never joins; the alpha
+    # minimum stays 1.0, and the on-time reading of key 9 joins two alerts.
+    assert got[(7, "alpha", "minTemperature")] == 1.0
+    pairs = spark.read.parquet(dep.pairs)
+    assert pairs.where("station_id = '9'").count() == 2
