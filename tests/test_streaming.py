@@ -140,3 +140,16 @@ def test_join_keeps_rows_within_lateness_and_drops_older(spark, scratch):
     assert got[(7, "alpha", "minTemperature")] == 1.0
     pairs = spark.read.parquet(dep.pairs)
     assert pairs.where("station_id = '9'").count() == 2
+
+
+def test_compaction_keeps_latest_values(spark, scratch):
+    table = ResultsTable(f"{scratch}/results")
+    table.start_run(spark, "r")
+    schema = "report int, group_value string, metric string, value double"
+    table.merge_batch(spark.createDataFrame([(1, "a", "count", 1.0), (1, "b", "count", 5.0)], schema), "r", 0)
+    table.merge_batch(spark.createDataFrame([(1, "a", "count", 2.0)], schema), "r", 1)
+    assert table.compact(spark) == 1
+    table.merge_batch(spark.createDataFrame([(1, "a", "count", 3.0)], schema), "r", 2)
+    assert sorted(tuple(r) for r in table.latest(spark).collect()) == [(1, "a", "count", 3.0), (1, "b", "count", 5.0)]
+    assert table.compact(spark) == 2
+    assert sorted(tuple(r) for r in table.latest(spark).collect()) == [(1, "a", "count", 3.0), (1, "b", "count", 5.0)]

@@ -7,6 +7,10 @@ overwrite, so a retried batch replaces its own earlier attempt and never
 doubles a value. Reading the table keeps, per key, the value of the newest
 batch.
 
+A long-running table is kept cheap to read with :meth:`ResultsTable.compact`,
+which writes a snapshot of the latest values; readers combine the newest
+snapshot with only the batches after it.
+
 A *run* is one stream checkpoint. Restarting from the same checkpoint
 continues the same run; a replay starts a new run and points the table's
 ``_current`` marker at it, which replaces the earlier results for readers.
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +67,57 @@ class ResultsTable:
             .parquet(f"{self.root}/run={tag}")
         )
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """Per report, group and field, the value from the newest batch."""
-        tag = self.current_run(spark)
-        updates = spark.read.parquet(f"{self.root}/run={tag}")
+    def _updates(self, spark: SparkSession, tag: str) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/run={tag}").select(
+            F.col("report").cast("int").alias("report"), "group_value", "metric", "value", "batch"
+        )
+
+    def _snapshot(self, spark: SparkSession, tag: str) -> tuple[DataFrame, int] | None:
+        """The newest snapshot of a run and the last batch it covers, if any."""
+        try:
+            snaps = spark.read.parquet(f"{self.root}/snapshots/run={tag}")
+        except AnalysisException:
+            return None
+        upto = snaps.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None
+        rows = snaps.where(F.col("upto") == F.lit(upto)).select(
+            *REPORT_COLUMNS, F.col("upto").cast("long").alias("batch")
+        )
+        return rows, int(upto)
+
+    def _merged(self, spark: SparkSession, tag: str, upto: int | None = None) -> DataFrame:
+        updates = self._updates(spark, tag)
+        snapshot = self._snapshot(spark, tag)
+        if snapshot is not None:
+            rows, covered = snapshot
+            # Partition pruning keeps the read to the batches after the snapshot.
+            updates = rows.unionByName(updates.where(F.col("batch") > F.lit(covered)))
+        if upto is not None:
+            updates = updates.where(F.col("batch") <= F.lit(upto))
         return (
-            updates.groupBy(F.col("report").cast("int").alias("report"), "group_value", "metric")
+            updates.groupBy("report", "group_value", "metric")
             .agg(F.max_by("value", "batch").alias("value"))
             .select(*REPORT_COLUMNS)
         )
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """Per report, group and field, the value from the newest batch."""
+        return self._merged(spark, self.current_run(spark))
+
+    def compact(self, spark: SparkSession) -> int:
+        """Write a snapshot of the latest values up to the newest merged batch,
+        so later reads skip every batch it covers; returns that batch id.
+
+        Batches are never removed; a snapshot only bounds what readers scan.
+        Safe while streams keep merging: it covers exactly the batches that
+        existed when it started.
+        """
+        tag = self.current_run(spark)
+        upto = self._updates(spark, tag).agg(F.max("batch")).first()[0]
+        if upto is None:
+            return -1
+        self._merged(spark, tag, int(upto)).write.mode("overwrite").parquet(
+            f"{self.root}/snapshots/run={tag}/upto={int(upto)}"
+        )
+        return int(upto)
