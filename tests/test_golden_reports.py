@@ -131,3 +131,20 @@ def test_repeats_and_null_keys_count(spark):
     alerts = decode_alerts(raw(spark, [(None, alert("a", "x", "red", "2024-01-01T12:00"), 5)]))
     # A null key never joins.
     assert R.red_min_by_station(readings, alerts).count() == 0
+
+
+def test_freak_value_too_large_for_exact_sum_does_not_fail(spark):
+    # A made-up glitch far beyond any sensor range: valid by the decoding rules.
+    huge = "12345678901234567890"
+    readings = decode_readings(raw(spark, [("1", reading("a", "x", "1.0"), 0), ("1", reading("a", "x", huge), 1)]))
+    alerts = decode_alerts(raw(spark, [(None, alert("a", "x", "red", "2024-01-01T12:00"), 0)]))
+    from weathervane.operators.aggregates import mean_by
+
+    want = (1.0 + float(huge)) / 2
+    assert rows(mean_by(readings, "station"))[0][1] == pytest.approx(want)
+    all_rows = {(r.report, r.group_value, r.metric): r.value for r in R.all_report_rows(readings, alerts, AS_OF).collect()}
+    assert all_rows[(10, "a", "averageTemp")] == pytest.approx(want)
+    from weathervane.plans.changelogs import station_running_stats_of
+
+    last = max(station_running_stats_of(readings).collect(), key=lambda r: r.running_count)
+    assert last.running_avg_temp == pytest.approx(want)
