@@ -3,8 +3,8 @@
 A plain equi-join on the station id puts every reading and alert of a station
 in one task and compares all of their pairs; a station holding a large share of
 the log would then dominate the job quadratically. Both operators here key on
-``(station_id, bucket)`` instead, where ``bucket`` is the record time divided
-into band-wide slots. A reading can only meet alerts in its own slot and the
+``(station_id, slot)`` instead, where ``slot`` is the band-wide slice of record
+time a record falls in. A reading can only meet alerts in its own slot and the
 two next to it, so each alert is copied into those three slots; every pair then
 meets in exactly one place, and a busy station spreads over as many tasks as it
 has busy slots.
