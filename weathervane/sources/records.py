@@ -55,13 +55,18 @@ def read_records(
     return _typed(spark.read.schema(RAW_RECORD).format(fmt).load(path))
 
 
+MAX_SPREAD_PER_SPLIT = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input that arrives in fewer splits than the cluster has
     cores (a small file written as one row group) before CPU-heavy decoding.
 
     Rows are hashed on their log position, so the spread is deterministic and a
     retried task sees the same rows. Inputs that already have enough splits -
-    any large table - pass through untouched, with no shuffle.
+    any large table - pass through untouched, with no shuffle. A split is at
+    most ``spark.sql.files.maxPartitionBytes``, so it is cut into at most
+    ``MAX_SPREAD_PER_SPLIT`` tasks, however large the cluster.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -70,7 +75,7 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     if have >= cores:
         return df
-    return df.repartition(cores, "log_partition", "log_offset")
+    return df.repartition(min(cores, max(have, 1) * MAX_SPREAD_PER_SPLIT), "log_partition", "log_offset")
 
 
 def read_topic(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
