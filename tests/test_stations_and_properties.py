@@ -120,3 +120,14 @@ def test_encoded_records_parse_back_to_the_reports(spark, sf):
             assert set(match[0]) == {"minTemp"}
         seen += 1
     assert seen == len(encoded) > 0
+
+
+def test_decoded_topic_written_once_reads_back_as_table_and_quarantine(spark, sf, scratch):
+    from weathervane.plans.records import bad_reading_records, write_decoded_topic
+    from weathervane.streaming.ingest import quarantine_table, typed_table
+
+    write_decoded_topic(spark, sf, "standard_weather", f"{scratch}/readings")
+    typed = typed_table(spark, f"{scratch}/readings", "readings")
+    bad = quarantine_table(spark, f"{scratch}/readings", "readings")
+    assert sorted(map(tuple, typed.collect()), key=repr) == sorted(map(tuple, readings_decode(spark, sf).collect()), key=repr)
+    assert sorted(map(tuple, bad.collect()), key=repr) == sorted(map(tuple, bad_reading_records(spark, sf).collect()), key=repr)

@@ -26,6 +26,7 @@ from weathervane.plans.sql import (
     with_ctes,
 )
 from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, STATION_FEED, read_topic
+from weathervane.streaming.ingest import classified_with_status
 
 
 def readings_decode(spark: SparkSession, source_dir: str, on_error: str = "drop") -> DataFrame:
@@ -58,6 +59,18 @@ def bad_station_feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine_rows(classify_station_feed(read_topic(spark, source_dir, STATION_FEED)))
 
 
+def write_decoded_topic(spark: SparkSession, source_dir: str, topic: str, out_dir: str) -> None:
+    """Decode an archived topic once into ``out_dir``: the typed table and the
+    quarantine are the ``status=valid`` and ``status=bad`` partitions of one
+    write, read back with :func:`weathervane.streaming.ingest.typed_table` and
+    :func:`~weathervane.streaming.ingest.quarantine_table` (the same layout the
+    continuous decoder keeps)."""
+    kind = {READINGS_TOPIC: "readings", ALERTS_TOPIC: "alerts", STATION_FEED: "station_feed"}[topic]
+    classified_with_status(read_topic(spark, source_dir, topic), kind).write.mode("overwrite").partitionBy(
+        "status"
+    ).parquet(out_dir)
+
+
 def validation_summary(classified: dict[str, DataFrame], on_error: str = "drop") -> DataFrame:
     """Bad-record counts per source and reason, with each source's row count.
 
