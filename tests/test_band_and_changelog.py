@@ -126,3 +126,20 @@ def test_lateness_matches_brute_force(spark):
 
 def test_offset_chunk():
     assert offset_chunk("log_offset", 10) is not None
+
+
+def test_spread_only_touches_under_split_inputs(spark):
+    from weathervane.sources.records import spread
+
+    one = spark.range(100).selectExpr("cast(id % 4 as int) as log_partition", "id as log_offset").coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(one).rdd.getNumPartitions() == cores
+    many = one.repartition(cores * 2)
+    assert spread(many) is many
+    assert sorted(map(tuple, spread(one).collect())) == sorted(map(tuple, one.collect()))
+
+
+def test_time_chunk_floors_before_the_epoch(spark):
+    rows = [(datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=timezone.utc),), (BASE,), (datetime(1970, 1, 1, 0, 0, 59, tzinfo=timezone.utc),)]
+    got = [r[0] for r in spark.createDataFrame(rows, "ts timestamp").select(time_chunk("ts", 60)).collect()]
+    assert got == [-1, -1, 0]
