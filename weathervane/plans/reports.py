@@ -233,51 +233,6 @@ def _rolled_weighted_mean() -> Column:
     ).otherwise(F.col("rr_total_d") / F.col("rr_n"))
 
 
-def reports_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> dict[int, DataFrame]:
-    """All eleven reports from the (station, location) reading statistics and
-    the per (station, type) alert counts."""
-    by_station = stats.groupBy("station").agg(
-        F.sum("n").alias("count"),
-        F.min("lo").alias("lo"),
-        F.max("hi").alias("hi"),
-        F.sum("total").alias("total"),
-        F.sum("n_exact").alias("n_exact"),
-        F.sum("total_d").alias("total_d"),
-        F.min("red_lo").alias("red_lo"),
-        F.sum("rr_total").alias("rr_total"),
-        F.sum("rr_n").alias("rr_n"),
-        F.sum("rr_n_exact").alias("rr_n_exact"),
-        F.sum("rr_total_d").alias("rr_total_d"),
-    )
-    by_location = stats.groupBy("location").agg(
-        F.sum("n").alias("count"),
-        F.min("lo").alias("lo"),
-        F.max("hi").alias("hi"),
-        F.max("recent_hi").alias("recent_hi"),
-    )
-    lo_seeded = F.least(F.col("lo"), F.lit(1000.0))
-    hi_seeded = F.greatest(F.col("hi"), F.lit(-1000.0))
-    return {
-        1: by_station.select("station", "count"),
-        2: by_location.select("location", "count"),
-        3: by_station.select("station", lo_seeded.alias("minTemp"), hi_seeded.alias("maxTemp")),
-        4: by_location.select(
-            "location",
-            to_fahrenheit(lo_seeded).alias("minTemperature"),
-            to_fahrenheit(hi_seeded).alias("maxTemperature"),
-        ),
-        5: alert_counts.groupBy("station").agg(F.sum("n").alias("count")),
-        6: alert_counts.groupBy("type").agg(F.sum("n").alias("count")),
-        7: by_station.where(F.col("red_lo").isNotNull()).select("station", F.col("red_lo").alias("minTemperature")),
-        8: by_location.where(F.col("recent_hi").isNotNull()).select("location", F.col("recent_hi").alias("maxTemp")),
-        9: stats.where(F.col("red_lo").isNotNull())
-        .groupBy(F.lit(RED).alias("type"))
-        .agg(F.min("red_lo").alias("minTemp")),
-        10: by_station.select("station", _rolled_mean().alias("averageTemp")),
-        11: by_station.where(F.col("rr_n") > 0).select("station", _rolled_weighted_mean().alias("averageTemp")),
-    }
-
-
 def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> DataFrame:
     """All eleven reports in the long layout from the (station, location)
     reading statistics and the (station, type) alert counts.
@@ -364,13 +319,6 @@ def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> Da
     )
 
 
-def all_reports(readings: DataFrame, alerts: DataFrame, as_of: str | None) -> dict[int, DataFrame]:
-    """The eleven reports as lazy DataFrames sharing one plan."""
-    stats = reading_band_statistics(readings, alerts, as_of)
-    alert_counts = alerts.groupBy("station", "type").agg(F.count(F.lit(1)).alias("n"))
-    return reports_from_statistics(stats, alert_counts)
-
-
 def all_report_rows(readings: DataFrame, alerts: DataFrame, as_of: str | None) -> DataFrame:
     stats = reading_band_statistics(readings, alerts, as_of)
     alert_counts = alerts.groupBy("station", "type").agg(F.count(F.lit(1)).alias("n"))
