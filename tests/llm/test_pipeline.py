@@ -5,7 +5,7 @@ import corpus_pipeline
 
 def test_each_stage_takes_effect(spark, documents, tmp_path):
     rng = random.Random(12)
-    prose = lambda n: " ".join("".join(rng.choices(["ba", "ri", "to", "men", "é"], k=4)) for _ in range(n))
+    prose = lambda n: " ".join("".join(rng.choices(["ba", "ri", "to", "men", "é", "lo", "gup", "sel", "vi", "dr", "ock", "wa"], k=rng.randint(1, 4))) for _ in range(n))
     leak, copied = prose(30), prose(80)
     # The credential is made up for the test.
     secret = f"{prose(40)} password=hunter2hunter2 {prose(40)}"
