@@ -31,15 +31,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weathervane.llm.components import connected_components
-from weathervane.llm.tables import read_table, stored
+from weathervane.llm.tables import read_table, stored, within_bound
 from weathervane.llm.words import U64, mix, slices, split_words
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 #: A shingle counts as frequent when this share of the sets in a slice of the
 #: input has it. That orders signatures and never decides about a link.
-FREQUENT_SHARE = 0.01
-BROADCAST_ROWS = 1_000_000
+FREQUENT_SHARE = 0.002
 MAP_LONGS = 16
 
 
@@ -85,7 +84,8 @@ class Segments:
 
     def _emitted(self, shingles: np.ndarray, band: int, budget: int) -> np.ndarray:
         end = self.first_size << (band + 1)
-        count = 4 * end if end < 100 else 2 * end // 3  # enough segments to leave a choice among filled ones
+        # Enough segments to leave a choice among filled ones; large sets need less slack.
+        count = 4 * end if end < 100 else 2 * end // 3 if end < 400 else 3 * end // 7
         segment = (mix(shingles ^ U64(band + 1)) % U64(count)).astype(np.int64)
         order = np.argsort(segment, kind="stable")
         filled, first, parts = np.unique(segment[order], return_index=True, return_counts=True)
@@ -127,7 +127,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
             sets = {s.tobytes(): s for s in shingle_sets(part.column("text")) if len(s)}
             if sets:
                 shingles, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
-                often = counts >= max(5, FREQUENT_SHARE * len(sets))
+                often = counts >= max(3, FREQUENT_SHARE * len(sets))
                 columns = [pa.array(shingles[often].view(np.int64)), pa.array(counts[often])]
                 yield pa.record_batch(columns, ["shingle", "sets"])
 
@@ -189,11 +189,6 @@ def leader_pairs(groups: DataFrame) -> DataFrame:
     return chosen.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
-def within_bound(small: DataFrame) -> DataFrame:
-    """Asks for a broadcast of rows of a few numbers, if they are few enough."""
-    return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
-
-
 def linked_pairs(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     known = within_bound(pairs)
@@ -276,7 +271,8 @@ def unconnected_pairs(split: DataFrame, maps: DataFrame, percent: int) -> DataFr
     right = left.select("group", *[F.col(c).alias(f"other_{c}") for c in left.columns if c != "group"])
     bits = [F.bit_count(F.col(f"map{i}").bitwiseXOR(F.col(f"other_map{i}"))) for i in range(MAP_LONGS)]
     may_link = sum(bits[1:], bits[0]) * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
-    pairs = left.join(right, "group").where((F.col("component") < F.col("other_component")) & may_link)
+    sizes = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+    pairs = left.join(right, "group").where((F.col("component") < F.col("other_component")) & sizes & may_link)
     return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
