@@ -124,19 +124,9 @@ def test_lateness_matches_brute_force(spark):
         assert got[p] == (n, late, lag)
 
 
-def test_offset_chunk():
-    assert offset_chunk("log_offset", 10) is not None
-
-
-def test_spread_only_touches_under_split_inputs(spark):
-    from weathervane.sources.records import spread
-
-    one = spark.range(100).selectExpr("cast(id % 4 as int) as log_partition", "id as log_offset").coalesce(1)
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = one.repartition(cores * 2)
-    assert spread(many) is many
-    assert sorted(map(tuple, spread(one).collect())) == sorted(map(tuple, one.collect()))
+def test_offset_chunk(spark):
+    offsets = spark.range(0, 35, 5).withColumnRenamed("id", "log_offset")
+    assert [r[0] for r in offsets.select(offset_chunk("log_offset", 10)).collect()] == [0, 0, 1, 1, 2, 2, 3]
 
 
 def test_time_chunk_floors_before_the_epoch(spark):

@@ -30,6 +30,11 @@ READING_CASES = [
     ("{oops", "malformed_json"),
     ("", "malformed_json"),
     ("[1,2]", "malformed_json"),
+    ('{"station":"a","location":"x","temperature":"1.0"} trailing', "malformed_json"),
+    ('{"station":"a","location":"x","temperature":"1.0"}}', "malformed_json"),
+    ('{"station":"a","location":"x","temperature":"1.0"}{"station":"b"}', "malformed_json"),
+    ('{"station":"a","location":"x","temperature":"1.0"},0', "malformed_json"),
+    ('{"station":"a","station":"b","location":"x","temperature":"1.0"}', "malformed_json"),
     ('"text"', "malformed_json"),
     ('{"location":"x","temperature":"1.0"}', "missing_field"),
     ('{"station":null,"location":"x","temperature":"1.0"}', "missing_field"),
@@ -139,3 +144,12 @@ def test_validation_summary_fails_the_run_in_fail_mode(spark):
     ]
     with pytest.raises(PySparkException):
         validation_summary({"standard_weather": classify_readings(df)}, on_error="fail").collect()
+
+
+def test_alert_date_ends_with_its_text(spark):
+    from pyspark.sql import functions as F
+
+    from weathervane.functions.parsing import is_iso_local_date_time
+
+    dates = spark.createDataFrame([("2026-03-05T12:00",), ("2026-03-05T12:00\n",)], "d string")
+    assert [r[0] for r in dates.select(is_iso_local_date_time(F.col("d"))).collect()] == [True, False]

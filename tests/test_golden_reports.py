@@ -133,7 +133,7 @@ def test_repeats_and_null_keys_count(spark):
     assert R.red_min_by_station(readings, alerts).count() == 0
 
 
-def test_freak_value_too_large_for_exact_sum_does_not_fail(spark):
+def test_freak_value_keeps_its_mean(spark):
     # A made-up glitch far beyond any sensor range: valid by the decoding rules.
     huge = "12345678901234567890"
     readings = decode_readings(raw(spark, [("1", reading("a", "x", "1.0"), 0), ("1", reading("a", "x", huge), 1)]))
@@ -148,3 +148,10 @@ def test_freak_value_too_large_for_exact_sum_does_not_fail(spark):
 
     last = max(station_running_stats_of(readings).collect(), key=lambda r: r.running_count)
     assert last.running_avg_temp == pytest.approx(want)
+
+
+def test_mean_is_not_rounded(spark):
+    from weathervane.operators.aggregates import mean_by
+
+    readings = decode_readings(raw(spark, [("1", reading("a", "x", "20.12345"), 0)]))
+    assert rows(mean_by(readings, "station")) == [("a", 20.12345)]

@@ -1,6 +1,8 @@
 """Streams against batch: the last update per key equals the batch report,
 across micro-batches, stops and restarts, and replays."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +155,24 @@ def test_compaction_keeps_latest_values(spark, scratch):
     assert sorted(tuple(r) for r in table.latest(spark).collect()) == [(1, "a", "count", 3.0), (1, "b", "count", 5.0)]
     assert table.compact(spark) == 2
     assert sorted(tuple(r) for r in table.latest(spark).collect()) == [(1, "a", "count", 3.0), (1, "b", "count", 5.0)]
+
+
+def test_archived_topic_streams_from_a_file_and_from_a_folder(spark, scratch):
+    import shutil
+
+    from weathervane.plans import streams
+
+    folder = f"{scratch}/folder"
+    for topic, rows in (("standard_weather", READINGS), ("weather_alerts", ALERTS)):
+        raw(spark, rows).repartition(3).write.parquet(f"{folder}/{topic}.parquet")
+        raw(spark, rows).coalesce(1).write.parquet(f"{scratch}/one/{topic}")
+        part = next(p for p in os.listdir(f"{scratch}/one/{topic}") if p.startswith("part-"))
+        os.makedirs(f"{scratch}/file", exist_ok=True)
+        shutil.copy(f"{scratch}/one/{topic}/{part}", f"{scratch}/file/{topic}.parquet")
+    got = [sorted(map(tuple, streams.alert_count_by_type_stream(spark, f"{scratch}/{kind}").collect()), key=str) for kind in ("file", "folder")]
+    assert got[0] == got[1] and got[0]
+
+
+def test_results_are_empty_before_the_first_update(spark, scratch):
+    results = ResultsTable(f"{scratch}/results")
+    assert results._updates(spark, "none").count() == 0

@@ -1,8 +1,6 @@
 """Column expressions used inside the jobs; all run in the JVM."""
 
 from weathervane.functions.formatting import (
-    exact_mean,
-    exact_sum,
     format_alert_date,
     format_temperature,
     number_to_text,
@@ -27,8 +25,6 @@ from weathervane.functions.parsing import (
 )
 
 __all__ = [
-    "exact_mean",
-    "exact_sum",
     "format_alert_date",
     "format_temperature",
     "number_to_text",

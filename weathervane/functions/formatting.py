@@ -10,8 +10,8 @@ def to_fahrenheit(celsius: Column) -> Column:
 
 
 def format_temperature(celsius: Column) -> Column:
-    """One decimal place, always with a dot (``20.45`` -> ``20.5``)."""
-    return F.format_string("%.1f", celsius)
+    """One decimal place, rounded half to even, always with a dot (``20.45`` -> ``20.4``)."""
+    return F.format_string("%.1f", F.bround(celsius, 1))
 
 
 def format_alert_date(ts: Column) -> Column:
@@ -21,27 +21,3 @@ def format_alert_date(ts: Column) -> Column:
 
 def number_to_text(x: Column) -> Column:
     return x.cast("string")
-
-
-# Decimal type of the exact sums: one-decimal temperatures are exact in it, and
-# it keeps Spark's fast 64-bit decimal arithmetic.
-EXACT_TYPE = "decimal(18,4)"
-
-
-def exact_value(x: Column) -> Column:
-    """A temperature as an exact decimal; null for a value too large to fit,
-    so that a freak reading can never make the job fail."""
-    return x.try_cast(EXACT_TYPE)
-
-
-def exact_sum(x: Column) -> Column:
-    """Sum of one-decimal temperatures as a decimal, so the result does not
-    depend on row order; exact for values with up to four decimals."""
-    return F.sum(exact_value(x))
-
-
-def exact_mean(x: Column) -> Column:
-    """Arithmetic mean from an order-independent decimal sum; a group holding
-    a value too large for the decimal falls back to the double sum."""
-    exact = exact_value(x)
-    return F.when(F.count(exact) == F.count(x), F.sum(exact).cast("double") / F.count(x)).otherwise(F.avg(x))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weathervane.functions.formatting import exact_mean, to_fahrenheit
+from weathervane.functions.formatting import to_fahrenheit
 
 MIN_SEED = 1000.0
 MAX_SEED = -1000.0
@@ -49,7 +49,7 @@ def temp_range_by(df: DataFrame, key: str, fahrenheit: bool = False) -> DataFram
 
 
 def mean_by(df: DataFrame, key: str, name: str = "averageTemp") -> DataFrame:
-    return aggregate_by(df, key, **{name: exact_mean(F.col("temperature"))})
+    return aggregate_by(df, key, **{name: F.avg("temperature")})
 
 
 def reading_summary_by(df: DataFrame, key: str, fahrenheit: bool = False) -> DataFrame:
@@ -64,5 +64,5 @@ def reading_summary_by(df: DataFrame, key: str, fahrenheit: bool = False) -> Dat
         return out.withColumn("min_temp_f", to_fahrenheit(F.col("min_temp"))).withColumn(
             "max_temp_f", to_fahrenheit(F.col("max_temp"))
         )
-    aggs["avg_temp"] = exact_mean(F.col("temperature"))
+    aggs["avg_temp"] = F.avg("temperature")
     return aggregate_by(df, key, **aggs)

@@ -109,7 +109,7 @@ def band_match_counts(
         F.col(key), "_slot", "_t", F.lit(False).alias("_is_reading"), *names
     )
     r_cols = [c for c in readings.columns if c != key]
-    r = _with_slot(readings if keep_unkeyed else readings.where(F.col(key).isNotNull()), width)
+    r = _with_slot(readings.where(F.col(key).isNotNull()), width)
     r = r.select(
         F.col(key),
         "_slot",
@@ -120,13 +120,20 @@ def band_match_counts(
     )
     a = a.select(*a.columns, *[F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in r_cols])
     both = r.unionByName(a)
-    w = Window.partitionBy(key, "_slot").orderBy("_t").rangeBetween(-width, width)
+    # Two growing frames cost one step a row each; a sliding one is summed anew for every row.
+    w = Window.partitionBy(key, "_slot").orderBy("_t")
+    upto = w.rangeBetween(Window.unboundedPreceding, width)
+    before = w.rangeBetween(Window.unboundedPreceding, -width - 1)
     counted = both.select(
         "*",
-        *[F.sum(F.col(n)).over(w).alias(f"_{n}") for n in names],
+        *[(F.sum(n).over(upto) - F.coalesce(F.sum(n).over(before), F.lit(0))).alias(f"_{n}") for n in names],
     )
-    return counted.where(F.col("_is_reading")).select(
+    matched = counted.where(F.col("_is_reading")).select(
         F.col(key),
         *[F.col(c) for c in r_cols],
         *[F.col(f"_{n}").cast("long").alias(n) for n in names],
     )
+    if not keep_unkeyed:
+        return matched
+    unkeyed = readings.where(F.col(key).isNull()).select(*[c for c in matched.columns if c not in names])
+    return matched.unionByName(unkeyed.select("*", *[F.lit(0).cast("long").alias(n) for n in names]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weathervane.functions.formatting import exact_value, to_fahrenheit
+from weathervane.functions.formatting import to_fahrenheit
 from weathervane.operators.aggregates import MAX_SEED, MIN_SEED
 from weathervane.operators.changelog import CHUNK_SECONDS, Running, running_aggregates, time_chunk
 from weathervane.operators.decode import decode_alerts, decode_readings
@@ -24,12 +24,7 @@ RECORD_ORDER = ["ts", "log_partition", "log_offset"]
 
 def station_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """After each reading: its station's running count, seeded range and mean."""
-    exact = exact_value(F.col("temperature"))
-    t = readings.select(
-        "log_partition", "log_offset", "ts", "station", "temperature",
-        exact.alias("_dec"),
-        F.when(exact.isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("_fits"),
-    )
+    t = readings.select("log_partition", "log_offset", "ts", "station", "temperature")
     out = running_aggregates(
         t,
         group=["station"],
@@ -39,15 +34,9 @@ def station_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SEC
             "running_count": Running("count"),
             "_lo": Running("min", "temperature"),
             "_hi": Running("max", "temperature"),
-            "_sum": Running("sum", "_dec"),
-            "_sum_d": Running("sum", "temperature"),
-            "_fitted": Running("sum", "_fits"),
+            "_sum": Running("sum", "temperature"),
         },
     )
-    # Exact decimal mean unless a value too large for the decimal has been seen.
-    mean = F.when(
-        F.col("_fitted") == F.col("running_count"), F.col("_sum").cast("double") / F.col("running_count")
-    ).otherwise(F.col("_sum_d") / F.col("running_count"))
     return out.select(
         "log_partition",
         "log_offset",
@@ -55,7 +44,7 @@ def station_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SEC
         "running_count",
         F.least(F.col("_lo"), F.lit(MIN_SEED)).alias("running_min_temp"),
         F.greatest(F.col("_hi"), F.lit(MAX_SEED)).alias("running_max_temp"),
-        mean.alias("running_avg_temp"),
+        (F.col("_sum") / F.col("running_count")).alias("running_avg_temp"),
     )
 
 

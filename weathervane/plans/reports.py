@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weathervane.functions.formatting import exact_mean, exact_sum, exact_value, number_to_text, to_fahrenheit
+from weathervane.functions.formatting import number_to_text, to_fahrenheit
 from weathervane.operators.aggregates import count_by, mean_by, reading_summary_by, temp_range_by
 from weathervane.operators.band import band_join, band_match_counts
 from weathervane.operators.decode import decode_alerts, decode_readings
@@ -108,12 +108,8 @@ def red_min_overall(readings: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def weighted_mean(value: Column, weight: Column) -> Column:
-    """Mean in which each value counts ``weight`` times, from exact decimal sums
-    (double sums for a group holding a value too large for the decimal)."""
-    exact = exact_value(value)
-    return F.when(
-        F.count(exact) == F.count(value), F.sum(exact * weight).cast("double") / F.sum(weight)
-    ).otherwise(F.sum(value * weight) / F.sum(weight))
+    """Mean in which each value counts ``weight`` times."""
+    return F.sum(value * weight) / F.sum(weight)
 
 
 def recent_red_mean_by_station(readings: DataFrame, alerts: DataFrame, as_of: str | None) -> DataFrame:
@@ -162,7 +158,7 @@ def joined_reports_of_pairs(pairs: DataFrame) -> dict[int, DataFrame]:
         9: red.groupBy(F.lit(RED).alias("type")).agg(F.min("temperature").alias("minTemp")),
         11: pairs.where(F.col("is_red") & F.col("is_recent"))
         .groupBy("station")
-        .agg(exact_mean(F.col("temperature")).alias("averageTemp")),
+        .agg(F.avg("temperature").alias("averageTemp")),
     }
 
 
@@ -208,31 +204,14 @@ def reading_band_statistics(readings: DataFrame, alerts: DataFrame, as_of: str |
         F.count(F.lit(1)).alias("n"),
         F.min(t).alias("lo"),
         F.max(t).alias("hi"),
-        exact_sum(t).alias("total"),
-        F.count(exact_value(t)).alias("n_exact"),
-        F.sum(t).alias("total_d"),
+        F.sum(t).alias("total"),
         F.min(F.when(F.col("n_red") > 0, t)).alias("red_lo"),
         F.max(F.when(F.col("n_recent") > 0, t)).alias("recent_hi"),
-        F.sum(exact_value(t) * F.col("n_recent_red")).alias("rr_total"),
+        F.sum(t * F.col("n_recent_red")).alias("rr_total"),
         F.sum("n_recent_red").alias("rr_n"),
-        F.sum(F.when(exact_value(t).isNotNull(), F.col("n_recent_red"))).alias("rr_n_exact"),
-        F.sum(t * F.col("n_recent_red")).alias("rr_total_d"),
     )
 
 
-def _rolled_mean() -> Column:
-    """Mean from rolled-up sums: exact unless a value did not fit the decimal."""
-    return F.when(F.col("n_exact") == F.col("count"), F.col("total").cast("double") / F.col("count")).otherwise(
-        F.col("total_d") / F.col("count")
-    )
-
-
-def _rolled_weighted_mean() -> Column:
-    return F.when(
-        F.col("rr_n_exact") == F.col("rr_n"), F.col("rr_total").cast("double") / F.col("rr_n")
-    ).otherwise(F.col("rr_total_d") / F.col("rr_n"))
-
-
 def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> DataFrame:
     """All eleven reports in the long layout from the (station, location)
     reading statistics and the (station, type) alert counts.
@@ -250,14 +229,10 @@ def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> Da
         F.min("lo").alias("lo"),
         F.max("hi").alias("hi"),
         F.sum("total").alias("total"),
-        F.sum("n_exact").alias("n_exact"),
-        F.sum("total_d").alias("total_d"),
         F.min("red_lo").alias("red_lo"),
         F.max("recent_hi").alias("recent_hi"),
         F.sum("rr_total").alias("rr_total"),
         F.sum("rr_n").alias("rr_n"),
-        F.sum("rr_n_exact").alias("rr_n_exact"),
-        F.sum("rr_total_d").alias("rr_total_d"),
     )
     lo_seeded = F.least(F.col("lo"), F.lit(1000.0))
     hi_seeded = F.greatest(F.col("hi"), F.lit(-1000.0))
@@ -282,8 +257,8 @@ def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> Da
             (3, "minTemp", lo_seeded),
             (3, "maxTemp", hi_seeded),
             (7, "minTemperature", F.col("red_lo")),
-            (10, "averageTemp", _rolled_mean()),
-            (11, "averageTemp", F.when(F.col("rr_n") > 0, _rolled_weighted_mean())),
+            (10, "averageTemp", (F.col("total") / F.col("count"))),
+            (11, "averageTemp", F.when(F.col("rr_n") > 0, (F.col("rr_total") / F.col("rr_n")))),
         ],
     )
     by_location = rows(
@@ -527,13 +502,12 @@ def joined_reports_from_pairs(
     ``<run folder>/reports/report=<n>``."""
     out = new_run_dir(spark, "joined-reports")
     readings, alerts = _inputs(spark, source_dir)
-    alert_reading_pairs_of(readings, alerts, as_of).write.mode("overwrite").parquet(f"{out}/pairs")
-    reports = joined_reports_of_pairs(spark.read.parquet(f"{out}/pairs"))
+    pairs = alert_reading_pairs_of(readings, alerts, as_of)
+    pairs.write.mode("overwrite").parquet(f"{out}/pairs")
+    reports = joined_reports_of_pairs(spark.read.schema(pairs.schema).parquet(f"{out}/pairs"))
     rows = union_all([as_report_rows(n, reports[n]) for n in sorted(reports)])
     rows.write.mode("overwrite").partitionBy("report").parquet(f"{out}/reports")
-    return spark.read.parquet(f"{out}/reports").select(
-        F.col("report").cast("int").alias("report"), "group_value", "metric", "value"
-    )
+    return spark.read.schema(rows.schema).parquet(f"{out}/reports").select("report", "group_value", "metric", "value")
 
 
 # ---------------------------------------------------------------------------

@@ -55,39 +55,25 @@ def read_records(
     return _typed(spark.read.schema(RAW_RECORD).format(fmt).load(path))
 
 
-MAX_SPREAD_PER_SPLIT = 64
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer splits than the cluster has
-    cores (a small file written as one row group) before CPU-heavy decoding.
-
-    Rows are hashed on their log position, so the spread is deterministic and a
-    retried task sees the same rows. Inputs that already have enough splits -
-    any large table - pass through untouched, with no shuffle. A split is at
-    most ``spark.sql.files.maxPartitionBytes``, so it is cut into at most
-    ``MAX_SPREAD_PER_SPLIT`` tasks, however large the cluster.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if have >= cores:
-        return df
-    return df.repartition(min(cores, max(have, 1) * MAX_SPREAD_PER_SPLIT), "log_partition", "log_offset")
-
-
 def read_topic(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
     """Batch read of an archived topic stored as ``<source_dir>/<topic>.parquet``."""
-    return spread(read_records(spark, table_path(source_dir, topic)))
+    return read_records(spark, table_path(source_dir, topic))
 
 
 def stream_topic(spark: SparkSession, source_dir: str, topic: str) -> DataFrame:
-    """Stream of an archived topic stored as ``<source_dir>/<topic>.parquet``."""
+    """Stream of an archived topic stored as ``<source_dir>/<topic>.parquet``, a
+    folder of part files or a single file."""
+    path = table_path(source_dir, topic)
+    if _is_folder(spark, path):
+        return read_records(spark, path, streaming=True)
     return read_records(spark, source_dir, streaming=True, file_glob=f"{topic}.parquet")
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isDirectory()
+
+
 def read_kafka(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -68,9 +68,15 @@ class ResultsTable:
         )
 
     def _updates(self, spark: SparkSession, tag: str) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/run={tag}").select(
-            F.col("report").cast("int").alias("report"), "group_value", "metric", "value", "batch"
-        )
+        """All updates of a run; none before its first batch has rows."""
+        schema = "group_value string, metric string, value double, report int, batch long"
+        try:
+            updates = spark.read.schema(schema).parquet(f"{self.root}/run={tag}")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            updates = spark.createDataFrame([], schema)
+        return updates.select("report", "group_value", "metric", "value", "batch")
 
     def _snapshot(self, spark: SparkSession, tag: str) -> tuple[DataFrame, int] | None:
         """The newest snapshot of a run and the last batch it covers, if any."""
