@@ -1,3 +1,4 @@
+import math
 import os
 import tempfile
 from datetime import datetime, timedelta, timezone
@@ -70,3 +71,9 @@ def normalized(rows):
             vals.append(v)
         out.append(tuple(vals))
     return sorted(out, key=repr)
+
+
+def same_rows(got, want):
+    """Whether two normalized results agree, floats up to the order of their sums."""
+    same = lambda x, y: math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-9) if isinstance(x, float) and isinstance(y, float) else x == y
+    return len(got) == len(want) and all(len(a) == len(b) and all(map(same, a, b)) for a, b in zip(got, want))

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tests.conftest import duck, normalized
+from tests.conftest import duck, normalized, same_rows
 from weathervane.plans import changelogs, records, reports, stations
 
 JOBS = [
@@ -59,6 +59,5 @@ def _dirs():
 def test_job_matches_reference_sql(spark, source_dir, job, sql):
     got = normalized(job(spark, source_dir).collect())
     want = normalized(duck(source_dir).execute(sql).fetchall())
-    assert len(got) == len(want)
-    assert got == want
+    assert same_rows(got, want)
     assert len(got) > 0
