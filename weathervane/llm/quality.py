@@ -22,7 +22,7 @@ from weathervane.llm.words import mix, per_text, slices, split_words
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW = 8
-SYMBOLS = b"[#*$%&|<>]".strip(b"[]")
+SYMBOLS = b"#*$%&|<>"
 CHUNK_BYTES = 4096
 MAX_ODD_SHARE = 0.25
 
