@@ -2,10 +2,18 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from weathervane.llm.components import connected_components
-from weathervane.llm.set_join import Segments, near_duplicates, one_per_component
+from weathervane.llm.set_join import (
+    Segments,
+    near_duplicates,
+    one_per_component,
+    parity_maps,
+    possible_pairs,
+    shingle_sets,
+)
 
 
 def prose(n, rng):
@@ -81,3 +89,25 @@ def test_components_of_chains_and_stars(spark):
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     want = {i: 10 for i in range(11, 41)} | {i: 7 for i in range(50, 90)} | {5: 4}
     assert {r.node: r.component for r in rows} == want and len(rows) == len(want)
+
+
+def test_wide_maps_keep_every_linked_pair_of_long_texts(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    texts = []
+    for size in (500, 505, 1000, 1030, 2040):  # next to widths at which the maps grow
+        base = [word() for _ in range(size)]
+        for edits in (0, size // 100, size // 40, size // 30, size // 8):
+            copy = list(base)
+            for at in rng.sample(range(size), edits):
+                copy[at] = word()
+            texts.append(" ".join(copy + [word() for _ in range(edits)]))
+    sets = [set(s.tolist()) for s in shingle_sets(pa.array(texts))]
+    every = [(i, j) for i in range(len(texts)) for j in range(i + 1, len(texts))]
+    linked = {(i, j) for i, j in every if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    maps = parity_maps(docs, docs)
+    pairs = spark.createDataFrame(every, "a long, b long")
+    kept = {tuple(r) for r in possible_pairs(pairs, maps, 75).collect()}
+    assert linked and linked <= kept
+    assert all(i // 5 == j // 5 for i, j in kept)  # texts with nothing in common are ruled out

@@ -16,8 +16,8 @@ Linked sets differ in few shingles, so most segments agree:
 
 Candidates are verified on their full sets. In a group of sets with a common
 signature each member is first compared with a leader only. Other pairs are
-compared where that has not connected them, unless small parity maps of both
-sets prove that they differ too much. No link that joins two
+compared where that has not connected them. Texts are fetched only for pairs that
+parity maps of both sets, as wide as the sets are large, do not rule out. No link that joins two
 components is missed, and a group of copies costs time in proportion to its size.
 """
 
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weathervane.llm.components import connected_components
@@ -189,10 +189,19 @@ def leader_pairs(groups: DataFrame) -> DataFrame:
     return chosen.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
+def with_both(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """The pairs (a, b) with the columns of both their documents, named column_a and column_b."""
+    known = within_bound(pairs)
+
+    def side(end: str) -> DataFrame:
+        found = rows.join(known, F.col("doc_id") == F.col(end))
+        return found.select("a", "b", *[F.col(c).alias(f"{c}_{end}") for c in columns])
+
+    return side("a").join(side("b"), ["a", "b"])
+
+
 def linked_pairs(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    known = within_bound(pairs)
-    side = lambda end: docs.join(known, F.col("doc_id") == F.col(end)).select("a", "b", F.col("text").alias(f"text_{end}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,7 +211,7 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 linked = [100 * n >= percent * (total - n) and n > 0 for n, total in shared]
                 yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return side("a").join(side("b"), ["a", "b"]).mapInArrow(run, "a long, b long")
+    return with_both(pairs, docs, "text").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -223,13 +232,16 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
     named = docs.where("doc_id is not null")
     groups = stored(candidate_groups(signature_rows(named, percent, frequent_shingles(named))), "candidate-groups")
+    maps = stored(parity_maps(groups, named), "parity-maps")
     tried = stored(leader_pairs(groups), "leader-pairs")
-    links = stored(linked_pairs(tried, named, percent).union(copies), "leader-links")
+    likely = stored(possible_pairs(tried, maps, percent), "likely-pairs")
+    links = stored(linked_pairs(likely, named, percent).union(copies), "leader-links")
     joined = connected_components(links)
 
     split = stored(split_groups(groups, joined), "split-groups")
-    open_pairs = stored(unconnected_pairs(split, parity_maps(split, named), percent).exceptAll(tried), "open-pairs")
-    more = stored(linked_pairs(open_pairs, named, percent), "open-links")
+    open_pairs = stored(unconnected_pairs(split, maps, percent).exceptAll(tried), "open-pairs")
+    likely = stored(possible_pairs(open_pairs, maps, percent), "likely-pairs")
+    more = stored(linked_pairs(likely, named, percent), "open-links")
     joined = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     return sets.join(joined, sets["doc_id"] == joined["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -245,29 +257,56 @@ def split_groups(groups: DataFrame, joined: DataFrame) -> DataFrame:
     return placed.join(ends.where("low < high").select("group"), "group", "left_semi")
 
 
-def parity_maps(split: DataFrame, docs: DataFrame) -> DataFrame:
-    """For each document of split groups the size of its set and a bit map that
-    tells for each of many buckets whether it holds an odd number of shingles."""
-    members = split.select(F.col("doc_id").alias("member")).distinct()
+def parity_maps(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each document of a group the size of its set and bit maps that tell for
+    each of many buckets whether it holds an odd number of shingles.
+
+    ``wide`` has at least two bits for each shingle; map0, map1 and so on are the
+    same map folded to a fixed width.
+    """
+    members = groups.select(F.col("doc_id").alias("member")).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            sets = shingle_sets(part.column("text"))
-            odd = [np.bincount((s % U64(64 * MAP_LONGS)).astype(np.int64), minlength=64 * MAP_LONGS) % 2 for s in sets]
-            maps = np.packbits(np.array(odd, np.uint8), axis=1).view(np.int64)
+            sets, wide = shingle_sets(part.column("text")), []
+            for s in sets:
+                bits = max(64 * MAP_LONGS, 1 << (2 * len(s)).bit_length())
+                odd = np.bincount((s % U64(bits)).astype(np.int64), minlength=bits) % 2
+                wide.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            maps = np.array([np.bitwise_xor.reduce(w.reshape(-1, MAP_LONGS)) for w in wide])
             columns = [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64())]
-            yield pa.record_batch([*columns, *map(pa.array, maps.T.copy())], names)
+            columns += [pa.array(wide, pa.list_(pa.int64())), *map(pa.array, maps.T.copy())]
+            yield pa.record_batch(columns, names)
 
-    names = ["doc_id", "size", *(f"map{i}" for i in range(MAP_LONGS))]
+    names = ["doc_id", "size", "wide", *(f"map{i}" for i in range(MAP_LONGS))]
     texts = docs.join(within_bound(members), F.col("doc_id") == F.col("member"), "left_semi")
-    return texts.mapInArrow(run, ", ".join(f"{n} long" for n in names)).distinct()
+    return texts.mapInArrow(run, ", ".join(f"{n} {'array<long>' if n == 'wide' else 'long'}" for n in names))
+
+
+def possible_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) that may link by their sizes and wide maps.
+
+    Shared shingles cancel out between two parity maps, so the sets differ in at
+    least as many shingles as their maps differ in bits. A map of twice the
+    other's width is folded; pairs of widths further apart stay.
+    """
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def fitted(x: Column, y: Column) -> Column:
+        half = F.size(y)
+        return F.when(F.size(x) == 2 * half, F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), xor)).otherwise(x)
+
+    a, b = F.col("wide_a"), F.col("wide_b")
+    bits = F.aggregate(F.zip_with(fitted(a, b), fitted(b, a), xor), F.lit(0), lambda n, x: n + F.bit_count(x))
+    few = F.coalesce(bits, F.lit(0)) * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+    sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    return with_both(pairs, maps, "size", "wide").where(sizes & few).select("a", "b").distinct()
 
 
 def unconnected_pairs(split: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs (a, b), a < b, of a group that lie in different components
-    and may still link. Shared shingles cancel out between two parity maps, so the
-    sets differ in at least as many shingles as their maps differ in bits."""
-    left = split.join(maps, "doc_id")
+    and may still link by their sizes and the maps of fixed width."""
+    left = split.join(maps.drop("wide").distinct(), "doc_id")
     right = left.select("group", *[F.col(c).alias(f"other_{c}") for c in left.columns if c != "group"])
     bits = [F.bit_count(F.col(f"map{i}").bitwiseXOR(F.col(f"other_map{i}"))) for i in range(MAP_LONGS)]
     may_link = sum(bits[1:], bits[0]) * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
