@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.conftest import raw
+from tests.conftest import raw, same_rows
 from weathervane.operators.decode import decode_station_feed
 from weathervane.plans import reports as R
 from weathervane.plans.records import readings_decode
@@ -97,7 +97,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf):
             ).collect(),
         )
     )
-    assert base == shuffled
+    assert same_rows(base, shuffled)  # sums of floats depend on their order in the last digits
 
 
 def test_encoded_records_parse_back_to_the_reports(spark, sf):
@@ -131,3 +131,12 @@ def test_decoded_topic_written_once_reads_back_as_table_and_quarantine(spark, sf
     bad = quarantine_table(spark, f"{scratch}/readings", "readings")
     assert sorted(map(tuple, typed.collect()), key=repr) == sorted(map(tuple, readings_decode(spark, sf).collect()), key=repr)
     assert sorted(map(tuple, bad.collect()), key=repr) == sorted(map(tuple, bad_reading_records(spark, sf).collect()), key=repr)
+
+
+def test_jobs_write_their_results(spark, sf):
+    from weathervane.plans import records, reports, stations
+    from weathervane.sources.workspace import shared_dir
+
+    for job in (reports.avg_temp_by_station, records.bad_alert_records, stations.station_feed_fanout):
+        files = job(spark, sf).inputFiles()
+        assert files and all(shared_dir(spark).removeprefix("file:") in f for f in files)

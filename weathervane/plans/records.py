@@ -1,8 +1,8 @@
 """Decode jobs: typed tables, quarantines and the validation summary.
 
 Each function takes a session and the folder that holds the archived topics
-(``<source_dir>/<topic>.parquet``) and returns the job's result as a lazy
-DataFrame; the caller writes or collects it.
+(``<source_dir>/<topic>.parquet``). Typed tables and quarantines are written to
+a new run folder in one pass and returned from there.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from weathervane.operators.decode import (
     decode_alerts,
     decode_readings,
     decode_station_feed,
-    quarantine_rows,
 )
 from weathervane.plans.sql import (
     CLASSIFIED_ALERTS,
@@ -26,37 +25,53 @@ from weathervane.plans.sql import (
     with_ctes,
 )
 from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, STATION_FEED, read_topic
-from weathervane.streaming.ingest import classified_with_status
+from weathervane.sources.workspace import new_run_dir, written
+from weathervane.streaming.ingest import classified_with_status, quarantine_table, typed_table
+
+KINDS = {READINGS_TOPIC: "readings", ALERTS_TOPIC: "alerts", STATION_FEED: "station_feed"}
+
+
+def _decoded(spark: SparkSession, source_dir: str, topic: str) -> str:
+    """The new folder that holds a topic's typed table and its quarantine."""
+    out = new_run_dir(spark, f"{topic}-decoded")
+    write_decoded_topic(spark, source_dir, topic, out)
+    return out
 
 
 def readings_decode(spark: SparkSession, source_dir: str, on_error: str = "drop") -> DataFrame:
     """Typed readings: one row per valid reading record, repeats included."""
-    return decode_readings(read_topic(spark, source_dir, READINGS_TOPIC), on_error)
+    if on_error != "drop":
+        return written(decode_readings(read_topic(spark, source_dir, READINGS_TOPIC), on_error), f"{READINGS_TOPIC}-typed")
+    return typed_table(spark, _decoded(spark, source_dir, READINGS_TOPIC), KINDS[READINGS_TOPIC])
 
 
 def alerts_decode(spark: SparkSession, source_dir: str, on_error: str = "drop") -> DataFrame:
     """Typed alerts: one row per valid alert record, repeats included."""
-    return decode_alerts(read_topic(spark, source_dir, ALERTS_TOPIC), on_error)
+    if on_error != "drop":
+        return written(decode_alerts(read_topic(spark, source_dir, ALERTS_TOPIC), on_error), f"{ALERTS_TOPIC}-typed")
+    return typed_table(spark, _decoded(spark, source_dir, ALERTS_TOPIC), KINDS[ALERTS_TOPIC])
 
 
 def station_feed_decode(spark: SparkSession, source_dir: str, on_error: str = "drop") -> DataFrame:
     """Typed station events keyed by the payload's station id."""
-    return decode_station_feed(read_topic(spark, source_dir, STATION_FEED), on_error)
+    if on_error != "drop":
+        return written(decode_station_feed(read_topic(spark, source_dir, STATION_FEED), on_error), f"{STATION_FEED}-typed")
+    return typed_table(spark, _decoded(spark, source_dir, STATION_FEED), KINDS[STATION_FEED])
 
 
 def bad_reading_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of reading records that cannot be decoded, with the reason."""
-    return quarantine_rows(classify_readings(read_topic(spark, source_dir, READINGS_TOPIC)))
+    return quarantine_table(spark, _decoded(spark, source_dir, READINGS_TOPIC), KINDS[READINGS_TOPIC])
 
 
 def bad_alert_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of alert records that cannot be decoded, with the reason."""
-    return quarantine_rows(classify_alerts(read_topic(spark, source_dir, ALERTS_TOPIC)))
+    return quarantine_table(spark, _decoded(spark, source_dir, ALERTS_TOPIC), KINDS[ALERTS_TOPIC])
 
 
 def bad_station_feed_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of station feed records that cannot be decoded, with the reason."""
-    return quarantine_rows(classify_station_feed(read_topic(spark, source_dir, STATION_FEED)))
+    return quarantine_table(spark, _decoded(spark, source_dir, STATION_FEED), KINDS[STATION_FEED])
 
 
 def write_decoded_topic(spark: SparkSession, source_dir: str, topic: str, out_dir: str) -> None:
@@ -65,10 +80,7 @@ def write_decoded_topic(spark: SparkSession, source_dir: str, topic: str, out_di
     write, read back with :func:`weathervane.streaming.ingest.typed_table` and
     :func:`~weathervane.streaming.ingest.quarantine_table` (the same layout the
     continuous decoder keeps)."""
-    kind = {READINGS_TOPIC: "readings", ALERTS_TOPIC: "alerts", STATION_FEED: "station_feed"}[topic]
-    classified_with_status(read_topic(spark, source_dir, topic), kind).write.mode("overwrite").partitionBy(
-        "status"
-    ).parquet(out_dir)
+    classified_with_status(read_topic(spark, source_dir, topic), KINDS[topic]).write.partitionBy("status").parquet(out_dir)
 
 
 def validation_summary(classified: dict[str, DataFrame], on_error: str = "drop") -> DataFrame:

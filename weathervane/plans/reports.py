@@ -25,7 +25,7 @@ from weathervane.operators.filters import RED, is_recent, is_type
 from weathervane.plans.sql import BAND_PAIRS, CLASSIFIED_ALERTS, CLASSIFIED_READINGS, with_ctes
 from weathervane.schemas import ALERT_COLUMNS, REPORT_COLUMNS
 from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, read_topic
-from weathervane.sources.workspace import new_run_dir
+from weathervane.sources.workspace import new_run_dir, written
 
 # Reporting moment used when none is given: the end of the archived two-week
 # feed window. Recent alerts are those dated after it minus two hours.
@@ -317,12 +317,12 @@ def run_all_reports(
     statistics per (station, location), rolls them up to every report and
     writes the results.
     """
-    decode_alerts(raw_alerts, on_error).write.mode("overwrite").parquet(f"{out_dir}/alerts")
+    decode_alerts(raw_alerts, on_error).write.parquet(f"{out_dir}/alerts")
     alerts = spark.read.parquet(f"{out_dir}/alerts")
     readings = decode_readings(raw_readings, on_error)
     stats = reading_band_statistics(readings, alerts, as_of)
     alert_counts = alerts.groupBy("station", "type").agg(F.count(F.lit(1)).alias("n"))
-    report_rows_from_statistics(stats, alert_counts).write.mode("overwrite").partitionBy("report").parquet(
+    report_rows_from_statistics(stats, alert_counts).write.partitionBy("report").parquet(
         f"{out_dir}/reports"
     )
     return spark.read.parquet(f"{out_dir}/reports").select(
@@ -356,7 +356,8 @@ def write_result_topics(records: DataFrame, out_dir: str) -> None:
 
 
 # ---------------------------------------------------------------------------
-# Jobs over the archived topics
+# Jobs over the archived topics. Single reports and the pairs table are written
+# to a new run folder and returned from there.
 
 
 def _inputs(spark: SparkSession, source_dir: str, on_error: str = "drop") -> tuple[DataFrame, DataFrame]:
@@ -375,37 +376,37 @@ def _alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reading_count_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 1: readings per station name over the whole history."""
-    return count_readings_by(_readings(spark, source_dir), "station")
+    return written(count_readings_by(_readings(spark, source_dir), "station"), "reading-count-by-station")
 
 
 def reading_count_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 2: readings per location over the whole history."""
-    return count_readings_by(_readings(spark, source_dir), "location")
+    return written(count_readings_by(_readings(spark, source_dir), "location"), "reading-count-by-location")
 
 
 def temp_range_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 3: seeded lowest and highest Celsius temperature per station name."""
-    return temp_range_by(_readings(spark, source_dir), "station")
+    return written(temp_range_by(_readings(spark, source_dir), "station"), "temp-range-by-station")
 
 
 def temp_range_by_location_f(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 4: seeded lowest and highest temperature per location, in Fahrenheit."""
-    return temp_range_by(_readings(spark, source_dir), "location", fahrenheit=True)
+    return written(temp_range_by(_readings(spark, source_dir), "location", fahrenheit=True), "temp-range-by-location-f")
 
 
 def alert_count_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 5: alerts of any type per station name."""
-    return count_alerts_by(_alerts(spark, source_dir), "station")
+    return written(count_alerts_by(_alerts(spark, source_dir), "station"), "alert-count-by-station")
 
 
 def alert_count_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 6: alerts per exact type text."""
-    return count_alerts_by(_alerts(spark, source_dir), "type")
+    return written(count_alerts_by(_alerts(spark, source_dir), "type"), "alert-count-by-type")
 
 
 def red_min_temp_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 7: least reading near a red alert, per station name."""
-    return red_min_by_station(*_inputs(spark, source_dir))
+    return written(red_min_by_station(*_inputs(spark, source_dir)), "red-min-temp-by-station")
 
 
 def recent_max_temp_by_location(
@@ -413,17 +414,17 @@ def recent_max_temp_by_location(
 ) -> DataFrame:
     """Report 8: greatest reading near a recent alert of any type, per location."""
     readings, alerts = _inputs(spark, source_dir)
-    return recent_max_by_location(readings, alerts, as_of)
+    return written(recent_max_by_location(readings, alerts, as_of), "recent-max-temp-by-location")
 
 
 def red_min_temp_overall(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 9: the single least reading near any red alert."""
-    return red_min_overall(*_inputs(spark, source_dir))
+    return written(red_min_overall(*_inputs(spark, source_dir)), "red-min-temp-overall")
 
 
 def avg_temp_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 10: mean temperature per station name."""
-    return mean_by(_readings(spark, source_dir), "station")
+    return written(mean_by(_readings(spark, source_dir), "station"), "avg-temp-by-station")
 
 
 def recent_red_avg_temp_by_station(
@@ -431,7 +432,7 @@ def recent_red_avg_temp_by_station(
 ) -> DataFrame:
     """Report 11: pair-weighted mean reading near recent red alerts, per station name."""
     readings, alerts = _inputs(spark, source_dir)
-    return recent_red_mean_by_station(readings, alerts, as_of)
+    return written(recent_red_mean_by_station(readings, alerts, as_of), "recent-red-avg-temp-by-station")
 
 
 def station_reading_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -462,7 +463,7 @@ def recent_red_alerts(spark: SparkSession, source_dir: str, as_of: str | None =
 def alert_reading_pairs(spark: SparkSession, source_dir: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """Every alert matched to every reading of the same station id within the band."""
     readings, alerts = _inputs(spark, source_dir)
-    return alert_reading_pairs_of(readings, alerts, as_of)
+    return written(alert_reading_pairs_of(readings, alerts, as_of), "alert-reading-pairs")
 
 
 def weather_reports_all(spark: SparkSession, source_dir: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
@@ -503,10 +504,10 @@ def joined_reports_from_pairs(
     out = new_run_dir(spark, "joined-reports")
     readings, alerts = _inputs(spark, source_dir)
     pairs = alert_reading_pairs_of(readings, alerts, as_of)
-    pairs.write.mode("overwrite").parquet(f"{out}/pairs")
+    pairs.write.parquet(f"{out}/pairs")
     reports = joined_reports_of_pairs(spark.read.schema(pairs.schema).parquet(f"{out}/pairs"))
     rows = union_all([as_report_rows(n, reports[n]) for n in sorted(reports)])
-    rows.write.mode("overwrite").partitionBy("report").parquet(f"{out}/reports")
+    rows.write.partitionBy("report").parquet(f"{out}/reports")
     return spark.read.schema(rows.schema).parquet(f"{out}/reports").select("report", "group_value", "metric", "value")
 
 

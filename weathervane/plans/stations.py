@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 from weathervane.functions.formatting import format_alert_date, format_temperature
 from weathervane.operators.decode import decode_station_feed
 from weathervane.plans.sql import CLASSIFIED_STATION_FEED, with_ctes
-from weathervane.sources.records import STATION_FEED, STATION_TABLE, read_stations, read_topic, table_path
+from weathervane.sources.records import (
+    ALERTS_TOPIC,
+    READINGS_TOPIC,
+    STATION_FEED,
+    STATION_TABLE,
+    read_stations,
+    read_topic,
+    table_path,
+    write_records,
+)
+from weathervane.sources.workspace import new_run_dir, written
 
 # The schema object a database change connector puts beside each row's payload.
 CONNECT_SCHEMA_JSON = (
@@ -51,12 +61,13 @@ def checked_stations(stations: DataFrame) -> DataFrame:
 def station_table_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed station table read from the operational database's export, with
     its key checked. For a live database use :func:`read_stations` with a
-    JDBC URL, which reads in parallel id ranges."""
-    return checked_stations(read_stations(spark, table_path(source_dir, STATION_TABLE)))
+    JDBC URL, which reads in parallel id ranges. The table is written to a new
+    run folder."""
+    return written(checked_stations(read_stations(spark, table_path(source_dir, STATION_TABLE))), "station-table")
 
 
 def write_station_table(stations: DataFrame, path: str) -> None:
-    checked_stations(stations).write.mode("overwrite").parquet(path)
+    checked_stations(stations).write.parquet(path)
 
 
 def publish_stations(stations: DataFrame, with_schema: bool = True) -> DataFrame:
@@ -121,8 +132,13 @@ def fanout_records(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def station_feed_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One simulated reading and one simulated alert per valid station feed record."""
-    return fanout_rows(decode_station_feed(read_topic(spark, source_dir, STATION_FEED)))
+    """One simulated reading and one simulated alert per valid station feed record,
+    written as keyed records to a readings and an alerts topic in a new run folder."""
+    out = new_run_dir(spark, "station-fanout")
+    rows = written(fanout_rows(decode_station_feed(read_topic(spark, source_dir, STATION_FEED))), "station-fanout-rows")
+    write_records(fanout_records(rows, "reading"), table_path(out, READINGS_TOPIC))
+    write_records(fanout_records(rows, "alert"), table_path(out, ALERTS_TOPIC))
+    return rows
 
 
 def latest_station_events(events: DataFrame) -> DataFrame:

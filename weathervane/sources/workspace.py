@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -36,3 +36,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(result: DataFrame, name: str) -> DataFrame:
+    """Writes a job's result table to a new folder and returns it from there."""
+    path = new_run_dir(result.sparkSession, name)
+    result.write.parquet(path)
+    return result.sparkSession.read.schema(result.schema).parquet(path)
