@@ -46,3 +46,17 @@ def test_passages_are_found_and_cut(documents):
     ends = {r.doc_id: (r.start, r.end) for r in rows}
     assert cut == {i: t if i not in range(12, 24) else t[: ends[i][0]] + t[ends[i][1] :] for i, t in enumerate(texts)}
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_copies_that_share_a_phrase_with_an_earlier_text_stay_once(documents):
+    phrase, before, after = prose(30, 400), prose(150, 401), prose(150, 402)
+    copy = f"{before} {phrase} {after}"
+    texts = [f"{prose(60, 403)} {phrase} {prose(60, 404)}", copy, copy]
+    docs = documents(texts)
+    rows = repeated_passages(docs, 10).collect()
+    assert {r.kept for r in rows if r.doc_id == 1} == {True, False}
+    assert {r.kept for r in rows if r.doc_id == 2} == {False}
+    cut = {r.doc_id: r.text for r in without_repeats(docs, 10).collect()}
+    assert cut[0] == texts[0] and cut[2] == ""
+    words = set(cut[0].split()) | set(cut[1].split())
+    assert set(copy.split()) <= words and len(cut[1].split()) >= 300

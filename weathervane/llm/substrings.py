@@ -80,7 +80,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of at least ``min_words`` whole-chunk words that other documents
     have too: doc_id, start, end (code points, end exclusive), n_words,
     first_doc_id (the smallest id that has a part of it) and ``kept``, true where
-    the passage's first document is this one.
+    this document is the first with these words.
+
+    A passage whose chunks are partly new here and partly known from earlier
+    documents has a row for each such stretch, so that every chunk is kept in its
+    first document; the length of the whole passage counts.
 
     A null or empty text has no passages. Rows that share an id count as one
     document, rows without an id are left out, and so are other columns.
@@ -88,21 +92,23 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     digest = Window.partitionBy("digest")
     repeats = text_chunks(docs).select(
         "*", F.min("doc_id").over(digest).alias("first"), F.max("doc_id").over(digest).alias("last")
-    ).where("first < last")
-    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
-    runs = repeats.withColumn("run", run).groupBy("doc_id", "run").agg(
+    ).where("first < last").withColumn("kept", F.col("first") == F.col("doc_id"))
+    neighbours = lambda *keys: F.col("place") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("place"))
+    runs = repeats.withColumn("run", neighbours("doc_id")).withColumn("stretch", neighbours("doc_id", "kept"))
+    stretches = runs.groupBy("doc_id", "run", "kept", "stretch").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.sum("words").alias("n_words"),
         F.min("first").alias("first_doc_id"),
     )
-    return runs.where(F.col("n_words") >= min_words).select(
-        "doc_id", "start", "end", "n_words", "first_doc_id", (F.col("first_doc_id") == F.col("doc_id")).alias("kept")
+    whole = F.sum("n_words").over(Window.partitionBy("doc_id", "run"))
+    return stretches.withColumn("run_words", whole).where(F.col("run_words") >= min_words).select(
+        "doc_id", "start", "end", "n_words", "first_doc_id", "kept"
     )
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents with every repeated passage cut out but in its first document.
+    """The documents with every repeated passage cut out but where its words come first.
 
     All rows and columns stay; a text that is nothing but repeats becomes empty.
     """
