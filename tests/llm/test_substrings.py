@@ -60,3 +60,15 @@ def test_copies_that_share_a_phrase_with_an_earlier_text_stay_once(documents):
     assert cut[0] == texts[0] and cut[2] == ""
     words = set(cut[0].split()) | set(cut[1].split())
     assert set(copy.split()) <= words and len(cut[1].split()) >= 300
+
+
+def test_every_passage_of_51_words_is_found(documents):
+    rng = random.Random(6)
+    short = lambda n: " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passages = [prose(51, 1000 + i) if i % 4 else short(51) for i in range(400)]
+    texts = [f"{prose(40, 2000 + i)} {p} {prose(40, 3000 + i)}" for i, p in enumerate(passages)]
+    texts += [f"{prose(40, 4000 + i)}\n{p.upper()}\n{prose(40, 5000 + i)}" for i, p in enumerate(passages)]
+    texts = [t.replace("É", "é") for t in texts]
+    rows = repeated_passages(documents(texts)).collect()
+    assert {r.doc_id for r in rows} == set(range(800))
+    assert {r.doc_id for r in rows if not r.kept} >= set(range(400, 800))

@@ -1,9 +1,9 @@
 """Passages that repeat across documents, by content-defined chunks.
 
-A gear hash rolls over each text, and a chunk ends at the end of a word where
-the hash of the last 64 bytes is small. Since only nearby bytes decide, an
-insertion shifts the chunks after it without changing them, and a copied passage
-is cut the same way wherever it stands. Chunks with a digest that occurs in
+A gear hash rolls over each text, and a chunk ends at each word whose last bytes
+have the smallest hash of some ten neighbouring words. Since only nearby bytes
+decide, an insertion shifts the chunks after it without changing them, and a
+copied passage is cut the same way wherever it stands. Chunks with a digest that occurs in
 several documents are repeats, and runs of neighbouring repeats form passages.
 """
 
@@ -17,12 +17,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weathervane.llm.tables import read_table, stored
-from weathervane.llm.words import U64, mix, slices, split_words
-
-CHUNK_WORDS = 6
-#: A passage loses up to a chunk at each end, so this finds passages of 50 words.
+from weathervane.llm.words import IS_SPACE, U64, mix, slices, split_words
+
+#: Every so many neighbouring words hold a chunk's end.
+WINDOW_WORDS = 10
+#: The lowest bits of a gear hash depend on as many last bytes.
+HASH_BITS = 12
+#: Two copies of a passage may be cut differently in the first 12 bytes, which are
+#: 6 words at most, and up to the first and from the last common end, which are 19
+#: words at most. So this finds every passage of 50 words.
 MIN_WORDS = 25
 GEAR = mix(np.arange(1000, 1256))
+GEAR[ord("A") : ord("Z") + 1] = GEAR[ord("a") : ord("z") + 1]
+GEAR[IS_SPACE] = GEAR[ord(" ")]
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -37,20 +44,42 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def window_minima(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which words have the smallest value, the last one of equals, of some
+    ``WINDOW_WORDS`` neighbouring words; text i owns words first[i]:first[i + 1]."""
+    at = np.arange(len(values)) + np.repeat(np.arange(1, len(first)), np.diff(first))
+    apart = np.zeros(len(values) + len(first), np.uint16)  # a zero around each text ends all windows
+    apart[at] = values + U64(1)
+    reach = np.ones(len(apart), np.uint8)
+    before, after = np.ones((2, len(apart)), bool)
+    for step in range(1, WINDOW_WORDS):
+        before[:step] = after[-step:] = False
+        before[step:] &= apart[:-step] >= apart[step:]
+        after[:-step] &= apart[step:] > apart[:-step]
+        reach += before
+        reach += after
+    return reach[at] >= WINDOW_WORDS
+
+
 def chunks_of(texts: pa.Array) -> dict[str, np.ndarray]:
     """The chunks of all texts: text number, place in the text, first and end
     code point, words and digest."""
-    words, limit = split_words(texts), U64(2**64 // CHUNK_WORDS)
-    ends = np.zeros(len(words.start), bool)
+    words = split_words(texts)
+    values = np.zeros(len(words.start), U64)
     for a, b, i, j in zip(words.offsets, words.offsets[1:], words.first, words.first[1:]):
         if j > i:
-            ends[i:j] = gear_hashes(words.data[a:b])[words.end[i:j] - 1 - a] < limit
-            ends[j - 1] = True
+            values[i:j] = gear_hashes(words.data[a:b])[words.end[i:j] - 1 - a] % U64(2**HASH_BITS)
+    ends = window_minima(values, words.first)
+    ends[words.first[1:][np.diff(words.first) > 0] - 1] = True
     last = np.flatnonzero(ends)
     first = np.concatenate([[0], last[:-1] + 1])[: len(last)]
     text = np.searchsorted(words.first, first, side="right") - 1
     place = np.arange(len(words.start)) - np.repeat(first, last - first + 1)
     digest = np.add.reduceat(mix(words.hashes() + mix(place)), first) if len(first) else np.zeros(0, U64)
+    digest = mix(digest)
+    new = np.ones(len(first), bool)  # equal neighbours, as of a word said a thousand times, are one chunk
+    new[1:] = (digest[1:] != digest[:-1]) | (text[1:] != text[:-1])
+    first, last, text, digest = first[new], last[np.roll(new, -1)], text[new], digest[new]
     points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
     before = points[words.offsets[:-1][text]]
     return {
@@ -59,7 +88,7 @@ def chunks_of(texts: pa.Array) -> dict[str, np.ndarray]:
         "start": points[words.start[first]] - before,
         "end": points[words.end[last]] - before,
         "words": last - first + 1,
-        "digest": mix(digest).view(np.int64),
+        "digest": digest.view(np.int64),
     }
 
 
