@@ -12,13 +12,12 @@ def made(rng, words):
     return " ".join(rng.choices(words, weights=range(1, len(words) + 1), k=rng.randint(1, 60)))
 
 
-def by_hand(texts, target, size):
+def by_hand(texts, target):
     words = [t.lower().split() if t else [] for t in texts]
-    top = {w for w, _ in Counter(w for ws in words for w in ws).most_common(size)}
-    pairs = [[(a, b) for a, b in zip(["?"] + x, x)] for x in ([w if w in top else "?" for w in ws] for ws in words)]
+    pairs = [[(a, b) for a, b in zip(["?"] + x, x)] for x in words]
     background, chosen = Counter(p for ps in pairs for p in ps), Counter(p for i in target for p in pairs[i])
     scale = sum(chosen.values()) / sum(background.values())
-    models, entries = [chosen, Counter({k: n * scale for k, n in background.items()})], [*top, "?"]
+    models, entries = [chosen, Counter({k: n * scale for k, n in background.items()})], {w for ws in words for w in ws}
 
     def loss(model, a, b):
         single = Counter({w: 1.0 for w in entries})
@@ -34,8 +33,8 @@ def test_losses_match_a_plain_model(documents):
     rng = random.Random(13)
     texts = [made(rng, ["a", "B", "c", "dd", "é"] if i % 3 else ["c", "dd", "x", "yy"]) for i in range(30)] + [None, " "]
     docs = documents(texts).withColumn("good", F.expr("if(doc_id % 3 = 0, true, null)"))
-    want = by_hand(texts, range(0, 30, 3), 5)
-    for r in scored_documents(docs, "good", 5).collect():
+    want = by_hand(texts, range(0, 30, 3))
+    for r in scored_documents(docs, "good").collect():
         assert [r.target_loss, r.background_loss] == (want[r.doc_id] if want[r.doc_id][0] is None else pytest.approx(want[r.doc_id], rel=1e-4))
 
 
@@ -47,3 +46,11 @@ def test_target_like_documents_score_lower(documents):
     mean = lambda odd: sum(r.difference for r in held_out if r.doc_id % 2 == odd) / 15
     assert mean(1) < 0 < mean(0)
     assert scored_documents(docs.limit(0), "good").count() == 0
+
+
+def test_rare_words_tell_target_from_background(documents):
+    common = " ".join(f"w{i}" for i in range(2100))
+    texts = [common] * 20 + ["ra rb", "rc rd"] * 6
+    docs = documents(texts).withColumn("good", F.expr("doc_id >= 20 and doc_id < 30 and doc_id % 2 = 0"))
+    got = {r.doc_id: r.difference for r in scored_documents(docs, "good").collect()}
+    assert got[30] < 0 < got[31]

@@ -1,11 +1,11 @@
 """Cross-entropy difference between a target and a background language model.
 
-Two word bigram models share one vocabulary, the most frequent words of all
-documents with one entry for the rest. The background model counts every
-document, the target model the documents of a chosen kind; background counts are
-scaled to the target's number of words, so that both models are smoothed alike.
-A document's score is the mean difference of its per-word losses: the lower, the
-more it reads like the target.
+Two word bigram models share one vocabulary, every word of all documents. The
+background model counts every document, the target model the documents of a
+chosen kind; background counts are scaled to the target's number of words, so that
+both models are smoothed alike. The counts are a table that grows with the corpus,
+and documents are joined to it by their bigrams. A document's score is the mean
+difference of its per-word losses: the lower, the more it reads like the target.
 """
 
 from __future__ import annotations
@@ -14,98 +14,102 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weathervane.llm.tables import read_table, within_bound
-from weathervane.llm.words import U64, slices, split_words
+from weathervane.llm.tables import read_table, stored, within_bound
+from weathervane.llm.words import mix, slices, split_words
 
-VOCABULARY = 2048
 PRIOR_WORDS = 50.0
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word occurs in all documents, by its hash."""
+def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of the texts the hash of the word before it, 0 at a text's
+    start, its own hash, and the number of its text."""
+    words = split_words(texts)
+    own, sizes = words.hashes(), np.diff(words.first)
+    before = np.roll(own, 1)
+    before[words.first[:-1][sizes > 0]] = 0
+    return before, own, np.repeat(np.arange(len(sizes)), sizes)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            words, counts = np.unique(split_words(part.column("text")).hashes(), return_counts=True)
-            yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
-
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def pair_code(before: np.ndarray, own: np.ndarray) -> np.ndarray:
+    return mix(before ^ mix(own))
 
-def bigram_codes(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of the texts previous * (size + 1) + own entry, and where each
-    text's words begin. Entry ``size`` stands for other words and for the start."""
-    words, size = split_words(texts), len(vocabulary)
-    hashes = words.hashes()
-    entry = np.searchsorted(vocabulary, hashes)
-    entry[vocabulary[np.minimum(entry, size - 1)] != hashes] = size
-    before = np.concatenate([[size], entry])[: len(entry)]
-    before[words.first[:-1][np.diff(words.first) > 0]] = size
-    return before * (size + 1) + entry, words.first
 
-
-def bigram_counts(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Counts of each bigram code in all documents and in those with ``is_target``."""
+def bigram_counts(docs: DataFrame) -> DataFrame:
+    """Counts of each bigram in all documents and in those with ``is_target``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            codes, first = bigram_codes(part.column("text"), vocabulary)
-            target = np.repeat(part.column("is_target").to_numpy(zero_copy_only=False), np.diff(first))
-            found, place = np.unique(codes, return_inverse=True)
-            counts = [np.bincount(place, minlength=len(found)), np.bincount(place[target], minlength=len(found))]
-            yield pa.record_batch([pa.array(c.astype(np.int64)) for c in (found, *counts)], ["code", "n", "n_target"])
+            before, own, text = bigrams(part.column("text"))
+            target = part.column("is_target").to_numpy(zero_copy_only=False)[text]
+            code, at, place = np.unique(pair_code(before, own), return_index=True, return_inverse=True)
+            hashes = [pa.array(h.view(np.int64)) for h in (code, before[at], own[at])]
+            counts = [np.bincount(p, minlength=len(code)).astype(np.int64) for p in (place, place[target])]
+            yield pa.record_batch([*hashes, *map(pa.array, counts)], ["code", "before", "word", "n", "n_target"])
+
+    found = docs.select("text", "is_target").mapInArrow(run, "code long, before long, word long, n long, n_target long")
+    return found.groupBy("code", "before", "word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
-    found = docs.select("text", "is_target").mapInArrow(run, "code long, n long, n_target long")
-    return found.groupBy("code").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
 
+def document_bigrams(docs: DataFrame) -> DataFrame:
+    """How often each document (``key``) has each of its bigrams."""
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Negative log probabilities of each word after each other from a count matrix,
-    smoothed towards the single-word frequencies."""
-    single = counts.sum(axis=0) + 1
-    single /= single.sum()
-    return -np.log((counts + PRIOR_WORDS * single) / (counts.sum(axis=1, keepdims=True) + PRIOR_WORDS)).astype(np.float32)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            before, own, text = bigrams(part.column("text"))
+            code = pair_code(before, own)
+            _, at, n = np.unique(mix(code ^ mix(text)), return_index=True, return_counts=True)
+            at, n = np.sort(at), n[np.argsort(at)].astype(np.int32)
+            yield pa.record_batch([part.column("key").take(pa.array(text[at])), pa.array(code[at].view(np.int64)), pa.array(n)], ["key", "code", "n"])
+
+    return docs.select("key", "text").mapInArrow(run, "key long, code long, n int")
+
+
+def bigram_losses(counts: DataFrame) -> DataFrame:
+    """Negative log probabilities of each bigram's word after the word before it in
+    both models, smoothed towards the single-word frequencies."""
+    sums = lambda name: [F.sum("n").alias(f"{name}_n"), F.sum("n_target").alias(f"{name}_target")]
+    words = stored(counts.groupBy("word").agg(*sums("word")), "word-counts")
+    size, n, n_target = words.select(F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("word_n", "word_target")]).first()
+    scale, total = n_target / max(1, n), float(max(1, n_target + size))
+
+    def loss(pair: Column, word: Column, before: Column) -> Column:
+        return -F.log((pair + PRIOR_WORDS * (word + 1) / total) / (before + PRIOR_WORDS))
+
+    scaled = lambda name: F.col(name) * F.lit(scale)
+    return counts.join(words, "word").join(counts.groupBy("before").agg(*sums("before")), "before").select(
+        "code",
+        loss(F.col("n_target"), F.col("word_target"), F.col("before_target")).cast("float").alias("target_loss"),
+        loss(scaled("n"), scaled("word_n"), scaled("before_n")).cast("float").alias("background_loss"),
+    )
 
 
-def scored_documents(docs: DataFrame, is_target: str, vocabulary_size: int = VOCABULARY) -> DataFrame:
+def scored_documents(docs: DataFrame, is_target: str) -> DataFrame:
     """Per document: doc_id, n_words, target_loss and background_loss (nats a word)
     and their difference.
 
     ``is_target`` names a boolean column; null counts as false. A text without
     words has null losses. Without any target document the target model is
-    uniform. What the driver and each task hold is bounded by the square of the
-    vocabulary size, whatever the corpus.
+    uniform. Repeated rows are scored one by one.
     """
     docs = docs.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(is_target, F.lit(False)).alias("is_target")
-    )
-    top = word_counts(docs).orderBy(F.desc("n"), "word").limit(vocabulary_size).select("word").toArrow()
-    vocabulary = np.sort(top.column("word").to_numpy().view(U64)) if top.num_rows else np.zeros(1, U64)
-    size = len(vocabulary) + 1
-    table, models = bigram_counts(docs, vocabulary).toArrow(), []
-    for column in ("n_target", "n"):
-        counts = np.zeros(size * size, np.float64)
-        counts[table.column("code").to_numpy()] = table.column(column).to_numpy()
-        models.append(counts.reshape(size, size))
-    models[1] *= models[0].sum() / max(1.0, models[1].sum())
-    shared = docs.sparkSession.sparkContext.broadcast([losses(m).ravel() for m in models])
-    del models, table
+    ).withColumn("key", F.xxhash64("text"))
+    losses = bigram_losses(stored(bigram_counts(docs), "bigram-counts"))
+    mean = lambda name: (F.sum(F.col("n") * F.col(name)) / F.sum("n")).alias(name)
+    # Copies of a text share a key; all their sums grow alike, so the means stay.
+    means = document_bigrams(docs).join(losses, "code").groupBy("key").agg(mean("target_loss"), mean("background_loss"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            codes, first = bigram_codes(part.column("text"), vocabulary)
-            n, means = np.diff(first), []
-            for loss in shared.value:
-                total = np.concatenate([[0.0], np.cumsum(loss[codes], dtype=np.float64)])
-                means.append(np.diff(total[first]) / np.maximum(n, 1))
-            values = [pa.array(v, mask=n == 0) for v in (*means, means[0] - means[1])]
-            yield pa.record_batch([part.column("doc_id"), pa.array(n.astype(np.int64)), *values], names)
-
-    names = ["doc_id", "n_words", "target_loss", "background_loss", "difference"]
-    return docs.mapInArrow(run, "doc_id long, n_words long, target_loss double, background_loss double, difference double")
+            n = np.diff(split_words(part.column("text")).first).astype(np.int64)
+            yield pa.record_batch([part.column("doc_id"), part.column("key"), pa.array(n)], ["doc_id", "key", "n_words"])
+
+    rows = docs.select("doc_id", "key", "text").mapInArrow(run, "doc_id long, key long, n_words long")
+    difference = (F.col("target_loss") - F.col("background_loss")).alias("difference")
+    return rows.join(means, "key", "left").select("doc_id", "n_words", "target_loss", "background_loss", difference)
 
 
 def document_lm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
