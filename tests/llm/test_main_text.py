@@ -24,6 +24,14 @@ def test_article_without_its_surroundings(kind):
     assert main_text(page) == f"Title & more {LONG} Short. one two"
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_sections_far_below_the_article_stay(tag):
+    short = "<section><p>Short.</p></section><ul><li>one</li></ul><table><tr><td>two</td></tr></table><blockquote>three</blockquote>"
+    links = '<p><a href="/a">More of this</a> <a href="/b">and that</a></p>' if tag == "div" else ""
+    page = f"<{tag}><h1>Title</h1><div><section>{f'<p>{LONG}</p>' * 9}</section>{short}</div>{links}</{tag}>"
+    assert main_text(f"<body>{AROUND}{page}{AFTER}</body>") == f"Title {f'{LONG} ' * 9}Short. one two three"
+
+
 def test_spaces_and_broken_markup():
     page = f"<article><h1>A</h1><p><b>B\n  <i>c</i>d &lt;e&gt;&nbsp;f<br>g<p>{LONG}<script>x</script> end</p></b><p>cut o"
     assert main_text(page) == f"A B cd <e> f g {LONG} end cut o"

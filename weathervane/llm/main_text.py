@@ -2,9 +2,10 @@
 
 A page is parsed into a tree. Paragraphs pass points for their length and commas
 to the elements around them, fewer the farther away, and an element loses points
-in proportion to the share of its text that is links. The best element and those
-of its siblings that score well are kept, without what is never article text:
-menus, page headers, footers, sidebars, notices, adverts, forms and comments.
+in proportion to the share of its text that is links. The article around the best
+element is kept, or on pages without one all that is not mostly links, without what
+is never article text: menus, page headers, footers, sidebars, notices, adverts,
+forms and comments.
 """
 
 from __future__ import annotations
@@ -169,17 +170,15 @@ def main_text(html: str | None) -> str:
     best = ranked[0]
     if not best.score:  # only very short paragraphs: trust the page's own markup
         best = next((e for tag in ("article", "main") for e in ranked if e.tag == tag), tree.root)
-    while best.tag not in CONTAINERS and best.parent is not None and best.parent.tag in ("article", "main"):
-        best = best.parent
-    if best.parent is None or best.tag in ("article", "main", "body"):
-        return " ".join(blocks(best))
-    kept = [
-        p
-        for p in best.parent.parts
-        if isinstance(p, Element)
-        and (p is best or p.tag in ("h1", "h2", "h3") or p.score >= best.score / 5 or (p.tag == "p" and 4 * p.link_chars <= p.chars))
-    ]
-    return " ".join(text for element in kept for text in blocks(element))
+    around = [best]
+    while around[-1].tag not in ("article", "main") and around[-1].parent is not None:
+        around.append(around[-1].parent)
+    if around[-1].tag not in ("article", "main"):
+        for inner, outer in zip(around, around[1:]):
+            for part in outer.parts:
+                if isinstance(part, Element) and part is not inner and 2 * part.link_chars > part.chars:
+                    part.skipped = True
+    return " ".join(blocks(around[-1]))
 
 
 def extracted_pages(pages: DataFrame) -> DataFrame:
