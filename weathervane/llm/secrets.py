@@ -43,12 +43,15 @@ CLASS_LIMITS = (
     (r"^([0-9a-z]+|[0-9A-Z]+)$", 3.8),
     (r"", 4.05),
 )
-#: Runs of these forms are random by design but no secrets.
+#: Whole runs of this form are integrity digests of public files.
+DIGEST = r"^sha(256-.{43}=?|384-.{64}|512-.{86}(==)?)$"
+#: A random stretch is no secret if the path part that holds it, or the longest of
+#: several, has one of these forms. In a path the part begins with a slash.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
-    r"^sha(256|384|512)-",  # integrity digests of public files
+    r"^/?[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
+    r"^/?sha(256|384|512)-",  # integrity digests
     r"(?i)example|placeholder|0123456789|abcdefghij",  # documentation samples
-    r"^/?([a-z0-9_-]{1,20}/){2,}",  # paths
+    r"^/[a-z0-9]{0,20}([_-]+[a-z0-9]{0,20})*$",  # paths of short words
 )
 
 KINDS = (*PATTERNS, "random")
@@ -138,7 +141,7 @@ def with_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     order as (start, kind, end), kind being the place in ``KINDS``.
 
     Too short matches of a pattern are dropped after matching. Random stretches
-    that touch such a match, or whose run fits the allow-list, are left out. A
+    that touch such a match, or whose path part fits the allow-list, are left out. A
     null or empty text has no spans; repeated rows are scanned one by one.
     """
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
@@ -150,8 +153,14 @@ def with_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     def spans(kind: int, matched: Column) -> Column:
         return F.transform(matched, lambda m: F.struct(m["start"], F.lit(kind).alias("kind"), m["end"]).cast(SPAN))
 
-    def not_allowed(run: Column) -> Column:
-        return ~reduce(lambda a, b: a | b, [run["value"].rlike(p) for p in allowed], F.lit(False))
+    def not_allowed(run: Column, s: Column) -> Column:
+        before = F.regexp_extract(F.substring(run["value"], F.lit(1), s["start"]), "/?[^/]*$", 0)
+        inside = F.substring(run["value"], s["start"] + 1, s["end"] - s["start"])
+        after = F.regexp_extract(F.substring(run["value"], s["end"] + 1, F.length(run["value"])), "^[^/]*", 0)
+        parts = F.split(F.concat(before, inside, after), "/")
+        longest = F.array_max(F.transform(parts, lambda p: F.struct(F.length(p).alias("n"), p.alias("part"))))["part"]
+        part = F.when(F.size(parts) > 1, F.concat(F.lit("/"), longest)).otherwise(longest)
+        return ~reduce(lambda a, b: a | b, [part.rlike(p) for p in allowed], F.lit(False))
 
     def limit(run: Column) -> Column:
         *classes, (_, rest) = CLASS_LIMITS
@@ -159,10 +168,11 @@ def with_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
     def in_run(run: Column) -> Column:
         place = lambda s: F.struct(run["start"] + s["start"], F.lit(len(PATTERNS)), run["start"] + s["end"]).cast(SPAN)
-        return F.transform(random_stretches(run["value"], limit(run)), place)
+        found = F.filter(random_stretches(run["value"], limit(run)), lambda s: not_allowed(run, s))
+        return F.transform(found, place)
 
     marked = F.concat(*[spans(k, F.col("found")[k]) for k in range(len(PATTERNS))])
-    random = F.flatten(F.transform(F.filter("runs", not_allowed), in_run))
+    random = F.flatten(F.transform(F.filter("runs", lambda run: ~run["value"].rlike(DIGEST)), in_run))
     split = scanned.select("row", marked.alias("marked"), random.alias("random"))
     new = F.filter("random", lambda r: ~F.exists("marked", lambda m: (m["start"] < r["end"]) & (r["start"] < m["end"])))
     return split.select("row", F.array_sort(F.concat("marked", new)).alias("secrets"))
