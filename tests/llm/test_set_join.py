@@ -111,3 +111,9 @@ def test_wide_maps_keep_every_linked_pair_of_long_texts(spark):
     kept = {tuple(r) for r in possible_pairs(pairs, maps, 75).collect()}
     assert linked and linked <= kept
     assert all(i // 5 == j // 5 for i, j in kept)  # texts with nothing in common are ruled out
+
+
+def test_a_row_given_twice_stays_once(documents):
+    text = "one row of the table that was given two times over"
+    docs = documents([(1, text), (1, text), (2, text), (None, "no id"), (None, "no id"), (3, "")])
+    assert sorted((r.doc_id or 0) for r in one_per_component(docs).collect()) == [0, 0, 1, 3]

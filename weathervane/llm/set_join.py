@@ -321,7 +321,11 @@ def one_per_component(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Dat
     of rows that share an id one stays."""
     found = near_duplicates(docs, percent)
     dropped = stored(found.where("component_id < doc_id").select(F.col("doc_id").alias("dropped")).distinct(), "dropped")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+    kept = docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+    ids = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("repeated")).agg(F.count("*").alias("rows"))
+    repeated = stored(ids.where("rows > 1").select("repeated"), "repeated-ids")
+    same = kept["doc_id"] == repeated["repeated"]  # only these few rows are dealt out by their id
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
