@@ -10,16 +10,27 @@ from weathervane.sources.workspace import new_run_dir
 BROADCAST_ROWS = 1_000_000
 
 
+def stored_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """As :func:`stored`, with the folder that was written."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes df once as Parquet under ``spark.checkpoint.dir`` and reads it back.
 
     The written table cuts the lineage: a lost executor costs a re-read, not a
     recomputation, and several consumers share one computation.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return stored_at(df, name)[0]
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Removes a table of :func:`stored_at` that its own job needs no longer."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
