@@ -107,14 +107,15 @@ def combine(word: np.ndarray, first: np.ndarray, size: int, short: bool = True)
     return out, begin
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of a string column; a null text has none."""
+def split_words(texts: pa.Array, between: np.ndarray = IS_SPACE) -> Words:
+    """The words of a string column; a null text has none. ``between`` marks the
+    bytes that separate words."""
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     start = np.flatnonzero(inside & (edge[:-1] | np.concatenate([[True], ~inside[:-1]])[: len(data)]))
