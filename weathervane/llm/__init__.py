@@ -13,6 +13,9 @@ Each module holds one operator as functions of DataFrames, plus one job of
 * ``packing``     - documents packed into fixed-length token sequences
 * ``lm_scoring``  - cross-entropy difference between two n-gram models
 * ``main_text``   - the article text of web pages
+* ``phrases``     - phrases whose words belong together, counted over the whole corpus
+* ``clusters``    - exact k-means over embeddings
+* ``edit_fingerprints`` - short fingerprints that show how much a text was edited
 
 ``words``, ``components`` and ``tables`` are shared helpers.
 """
