@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from weathervane.llm.main_text import extracted_pages, main_text
@@ -32,6 +34,46 @@ def test_sections_far_below_the_article_stay(tag):
     assert main_text(f"<body>{AROUND}{page}{AFTER}</body>") == f"Title {f'{LONG} ' * 9}Short. one two three"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content has-sidebar"><article><h1>Title</h1><p>{LONG}</p></article></div>',
+        f'<div class="sidebar"><article><h1>Title</h1><p>{LONG}</p></article></div>',
+        f'<article><header class="entry-header"><h1>Title</h1></header><p>{LONG}</p></article>',
+        f'<div><div class="entry-header"><h1>Title</h1></div><p>{LONG}</p></div>',
+        f'<div><h1><a href="/here">Title</a></h1><p>{LONG}</p></div>',
+        f'<div><div class="top"><h2><a href="/here">Title</a></h2></div><div><p>{LONG}</p></div></div>',
+    ],
+)
+def test_wrappers_and_titles_stay(page):
+    assert main_text(f"<body>{AROUND}{page}{AFTER}</body>") == f"Title {LONG}"
+
+
+def test_made_pages_give_exactly_their_article():
+    rng = random.Random(8)
+    for _ in range(300):
+        kept, parts = ["Title"], [rng.choice(["<h1>Title</h1>", '<header class="header"><h1>Title</h1></header>'])]
+        for i in range(rng.randint(1, 12)):
+            text = f"{LONG} {i}" * rng.randint(1, 3)
+            block, shown = rng.choice(
+                [
+                    (f"<p>{text}</p>", text),
+                    (f"<section class='with-ads'><h2>Part {i}</h2><p>{text}</section>", f"Part {i} {text}"),
+                    (f"<ul><li>{i}<li><b>two</b>, three</ul>", f"{i} two, three"),
+                    (f"<div><blockquote>{text}</blockquote></div>", text),
+                    (f"<table><tr><td>{i}<td>b</table>", f"{i} b"),
+                    ("<aside>Not this, dear reader, not at all.</aside><script>let a = 1</script>", ""),
+                    ('<div class="share-buttons"><p>Tell all of your friends, today.</p></div>', ""),
+                ]
+            )
+            parts.append(block)
+            kept.append(shown)
+        page = f"<article>{''.join(parts)}</article>"
+        for _ in range(rng.randint(0, 4)):
+            page = f"<div class='{rng.choice(['wrap', 'has-sidebar', 'no-comments page', ''])}'>{page}</div>"
+        assert main_text(f"<html><body>{AROUND}{page}{AFTER}</body></html>") == " ".join(filter(None, kept))
+
+
 def test_spaces_and_broken_markup():
     page = f"<article><h1>A</h1><p><b>B\n  <i>c</i>d &lt;e&gt;&nbsp;f<br>g<p>{LONG}<script>x</script> end</p></b><p>cut o"
     assert main_text(page) == f"A B cd <e> f g {LONG} end cut o"

@@ -72,3 +72,27 @@ def test_every_passage_of_51_words_is_found(documents):
     rows = repeated_passages(documents(texts)).collect()
     assert {r.doc_id for r in rows} == set(range(800))
     assert {r.doc_id for r in rows if not r.kept} >= set(range(400, 800))
+
+
+def test_only_the_shared_length_of_a_repeated_word_is_cut(documents):
+    texts = [f"{prose(40, 500)} {'na ' * 60}{prose(40, 501)}", f"{prose(40, 502)} {'na ' * 2000}{prose(40, 503)}"]
+    cut = {r.doc_id: r.text for r in without_repeats(documents(texts)).collect()}
+    assert cut[0] == texts[0] and 1930 <= cut[1].split().count("na") <= 1975
+
+
+def test_passages_match_a_plain_search(documents):
+    """Every word found stands beside the same neighbour in another text, and no long passage is missed."""
+    rng = random.Random(7)
+    shared = [prose(rng.randint(5, 120), 600 + i) for i in range(8)]
+    texts = [" ".join(rng.choice([prose(rng.randint(1, 60), 700 + 9 * i + k), rng.choice(shared)]) for k in range(5)) for i in range(40)]
+    rows = repeated_passages(documents(texts)).collect()
+    pairs = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    for r in rows:
+        words = texts[r.doc_id][r.start : r.end].split()
+        known = [any(pair in p for i, p in enumerate(pairs) if i != r.doc_id) for pair in zip(words, words[1:])]
+        assert all(a or b for a, b in zip([False, *known], [*known, False]))
+    for i, text in enumerate(texts):
+        for passage in shared:
+            if len(passage.split()) > 50 and any(passage in t for t in texts[:i]) and passage in text:
+                at = text.index(passage)
+                assert any(r.start < at + len(passage) and r.end > at for r in rows if r.doc_id == i)

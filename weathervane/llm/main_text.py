@@ -29,13 +29,17 @@ SKIPPED = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select "
     "style svg template textarea title video".split()
 )
-#: Class and id words of elements around an article.
+#: Class and id words of elements around an article. Names such as ``has-sidebar`` tell what an element holds.
+HOLDS = r"(?:^|(?<=\s))(?!(?:has|have|with|no|without|is)[_-])(?:\S*[_-])?"
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|sidebar|menu|"
-    r"nav|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|disqus|replies|share|sharing|social|"
+    HOLDS + r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|sidebar|menu|"
+    r"nav|navbar|navigation|breadcrumbs?|footer|comments?|disqus|replies|share|sharing|social|"
     r"newsletter|subscribe|related|recommended|pagination|pager|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Inside an article, and in names such as ``entry-header``, these hold its title.
+HEADS = re.compile(HOLDS + r"(?<!entry.)(?<!post.)(?<!article.)(?<!story.)(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 CONTAINERS = frozenset(("html", "body", "main", "article"))
 PARAGRAPHS = frozenset(("p", "pre", "blockquote", "td", "li", "dd"))
 #: An open element of the key's kind ends where one of its values begins.
@@ -78,7 +82,8 @@ class Tree(HTMLParser):
                 self._close({ended}, {"ul", "ol", "dl", "table", "select"})
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         skipped = tag in SKIPPED or (tag not in CONTAINERS and bool(names) and bool(AROUND.search(names)))
-        skipped = skipped or (tag == "header" and not self._inside("article"))
+        if not skipped and tag not in CONTAINERS and (tag == "header" or HEADS.search(names)):
+            skipped = not self._inside("article")
         element = Element(tag, self.open, skipped)
         self.open.parts.append(element)
         self.open = element
@@ -100,6 +105,24 @@ class Tree(HTMLParser):
         self.open.parts.append(data)
 
 
+def _reopen(root: Element) -> None:
+    """Keeps elements that hold the page's only articles, whatever their class says."""
+    if any(e.tag in ("article", "main") for e in _walk(root)):
+        return
+    waiting = [root]
+    while waiting:
+        element = waiting.pop()
+        waiting += [p for p in element.parts if isinstance(p, Element) and p.tag not in SKIPPED]
+        if element.tag in ("article", "main"):
+            while element is not None:
+                element.skipped, element = False, element.parent
+
+
+def _is_title(element: Element) -> bool:
+    """Whether all text of an element is a heading."""
+    return element.tag in HEADINGS or element.chars == sum(e.chars for e in _walk(element) if e.tag in HEADINGS)
+
+
 def _walk(root: Element) -> list[Element]:
     """The elements that may hold article text, parents first."""
     found, waiting = [], [root]
@@ -166,6 +189,7 @@ def main_text(html: str | None) -> str:
     tree = Tree()
     tree.feed(html or "")
     tree.close()
+    _reopen(tree.root)
     ranked = score(tree.root)
     best = ranked[0]
     if not best.score:  # only very short paragraphs: trust the page's own markup
@@ -177,7 +201,7 @@ def main_text(html: str | None) -> str:
         for inner, outer in zip(around, around[1:]):
             for part in outer.parts:
                 if isinstance(part, Element) and part is not inner and 2 * part.link_chars > part.chars:
-                    part.skipped = True
+                    part.skipped = part.skipped or not _is_title(part)
     return " ".join(blocks(around[-1]))
 
 

@@ -39,6 +39,7 @@ SIMILARITY_PERCENT = 75
 #: A shingle counts as frequent when this share of the sets in a slice of the
 #: input has it. That orders signatures and never decides about a link.
 FREQUENT_SHARE = 0.002
+FREQUENT_SLICE_BYTES = 4 << 20
 MAP_LONGS = 16
 
 
@@ -123,7 +124,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", FREQUENT_SLICE_BYTES):
             sets = {s.tobytes(): s for s in shingle_sets(part.column("text")) if len(s)}
             if sets:
                 shingles, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)

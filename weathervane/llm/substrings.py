@@ -77,9 +77,12 @@ def chunks_of(texts: pa.Array) -> dict[str, np.ndarray]:
     place = np.arange(len(words.start)) - np.repeat(first, last - first + 1)
     digest = np.add.reduceat(mix(words.hashes() + mix(place)), first) if len(first) else np.zeros(0, U64)
     digest = mix(digest)
-    new = np.ones(len(first), bool)  # equal neighbours, as of a word said a thousand times, are one chunk
+    new = np.ones(len(first), bool)
     new[1:] = (digest[1:] != digest[:-1]) | (text[1:] != text[:-1])
-    first, last, text, digest = first[new], last[np.roll(new, -1)], text[new], digest[new]
+    # Equal neighbours, as of a word said a thousand times, are numbered: texts that say it
+    # less often share only as many of them, and no digest has thousands of rows in one text.
+    nth = np.arange(len(first)) - np.maximum.accumulate(np.where(new, np.arange(len(first)), 0))
+    digest = np.where(nth > 0, mix(digest + mix(nth)), digest)
     points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
     before = points[words.offsets[:-1][text]]
     return {
