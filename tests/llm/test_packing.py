@@ -12,12 +12,11 @@ from weathervane.llm.packing import pack_patterns, packed, packed_digest, token_
 def texts():
     rng = random.Random(4)
     made = [" ".join(rng.choices(["ba", "Ri", "to,", "é", "42", "mü\n"], k=n)) for n in (1, 5, 300, 300, 2000, 9000)]
-    return [None, "", " ", "<|endoftext|>", "x" * 4000, *made, *made[:3], "a\n\n  b" * 500]
+    return [None, "", " ", "<|endoftext|>", "a <|endoftext|>b<|endoftext|><|end", " " * 60000 + "<|endoftext|>", "x" * 4000, *made, *made[:3], "a\n\n  b" * 500]
 
 
 def test_pieces_join_back_to_the_tokens_of_each_text(documents):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     docs, got = texts(), {}
     for r in sorted(token_pieces(documents(docs)).collect()):
         assert r.start == len(got.setdefault(r.doc_id, [])) and 0 < r.length <= 1024
