@@ -10,8 +10,9 @@ def to_fahrenheit(celsius: Column) -> Column:
 
 
 def format_temperature(celsius: Column) -> Column:
-    """One decimal place, rounded half to even, always with a dot (``20.45`` -> ``20.4``)."""
-    return F.format_string("%.1f", F.bround(celsius, 1))
+    """One decimal place, always with a dot. The exact value of the double is rounded,
+    half to even: ``20.25`` gives ``20.2``, and ``0.35``, which is stored as a little less, ``0.3``."""
+    return F.call_function("format_number", celsius, F.lit("0.0"))
 
 
 def format_alert_date(ts: Column) -> Column:

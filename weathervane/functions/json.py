@@ -18,11 +18,13 @@ _INTEGRAL_AND_FLOAT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "D
 def parse_json_value(value: Column) -> Column:
     """Variant of a JSON text, or null when the text is null or not one valid JSON value.
 
-    The parser ignores what follows the first value. Parsed as the first element
-    of an array that a 0 closes, a text with anything behind its value fails.
+    The parser ignores what follows the first value. The text is parsed as the first
+    element of an array that its own hash closes, which no text holds, so one with
+    anything behind its value fails.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
-    alone = (F.try_variant_get(parsed, "$[1]", "int") == 0) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    end = F.xxhash64(value)
+    parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), end.cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(parsed, "$[1]", "long") == end) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 

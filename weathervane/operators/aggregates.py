@@ -31,6 +31,15 @@ def seeded_max(col: str | Column, seed: float = MAX_SEED) -> Column:
     return F.greatest(F.max(col), F.lit(seed))
 
 
+def mean(value: Column, least: Column, greatest: Column) -> Column:
+    """A mean kept between the least and greatest value, which rounding could pass."""
+    return F.least(F.greatest(value, least), greatest)
+
+
+def mean_of(col: str) -> Column:
+    return mean(F.avg(col), F.min(col), F.max(col))
+
+
 def aggregate_by(df: DataFrame, key: str, **aggs: Column) -> DataFrame:
     return df.groupBy(key).agg(*[c.alias(name) for name, c in aggs.items()])
 
@@ -49,7 +58,7 @@ def temp_range_by(df: DataFrame, key: str, fahrenheit: bool = False) -> DataFram
 
 
 def mean_by(df: DataFrame, key: str, name: str = "averageTemp") -> DataFrame:
-    return aggregate_by(df, key, **{name: F.avg("temperature")})
+    return aggregate_by(df, key, **{name: mean_of("temperature")})
 
 
 def reading_summary_by(df: DataFrame, key: str, fahrenheit: bool = False) -> DataFrame:
@@ -64,5 +73,5 @@ def reading_summary_by(df: DataFrame, key: str, fahrenheit: bool = False) -> Dat
         return out.withColumn("min_temp_f", to_fahrenheit(F.col("min_temp"))).withColumn(
             "max_temp_f", to_fahrenheit(F.col("max_temp"))
         )
-    aggs["avg_temp"] = F.avg("temperature")
+    aggs["avg_temp"] = mean_of("temperature")
     return aggregate_by(df, key, **aggs)

@@ -15,30 +15,39 @@ from pyspark.sql import functions as F
 from weathervane.operators.changelog import Running, offset_chunk, running_aggregates
 
 DEFAULT_DELAY_SECONDS = 21
+CHUNK_OFFSETS = 100_000
+
+
+def with_earlier_maximum(raw: DataFrame, chunk_size: int = CHUNK_OFFSETS) -> DataFrame:
+    """Records with ``_earlier_max``, the greatest record time (microseconds) logged
+    before them in their log partition; null for the first. ``_us`` is their own."""
+    return running_aggregates(
+        raw.withColumn("_us", F.unix_micros(F.col("ts"))),
+        group=["log_partition"],
+        order=["log_offset"],
+        chunk=offset_chunk("log_offset", chunk_size),
+        aggs={"_earlier_max": Running("max", "_us")},
+        inclusive=False,
+    )
+
+
+def late_records(raw: DataFrame, delay_seconds: float = DEFAULT_DELAY_SECONDS, chunk_size: int = CHUNK_OFFSETS) -> DataFrame:
+    """Log positions of the records that are late."""
+    scanned = with_earlier_maximum(raw.select("log_partition", "log_offset", "ts"), chunk_size)
+    late = F.col("_earlier_max") - F.col("_us") > F.lit(round(delay_seconds * 1_000_000))
+    return scanned.where(late).select("log_partition", "log_offset")
 
 
 def lateness_by_partition(
     raw: DataFrame,
     source: str,
     delay_seconds: float = DEFAULT_DELAY_SECONDS,
-    chunk_size: int = 100_000,
+    chunk_size: int = CHUNK_OFFSETS,
 ) -> DataFrame:
     """Per log partition: record count, late records, and the greatest lag in
     seconds behind the earlier maximum record time (0 when none lags)."""
-    t = raw.select(
-        F.lit(source).alias("source"),
-        "log_partition",
-        "log_offset",
-        F.unix_micros(F.col("ts")).alias("_us"),
-    )
-    scanned = running_aggregates(
-        t,
-        group=["source", "log_partition"],
-        order=["log_offset"],
-        chunk=offset_chunk("log_offset", chunk_size),
-        aggs={"_earlier_max": Running("max", "_us")},
-        inclusive=False,
-    )
+    scanned = with_earlier_maximum(raw.select("log_partition", "log_offset", "ts"), chunk_size)
+    scanned = scanned.withColumn("source", F.lit(source))
     lag = F.greatest(F.col("_earlier_max") - F.col("_us"), F.lit(0)).cast("double") / F.lit(1e6)
     delay_us = int(round(delay_seconds * 1_000_000))
     return scanned.groupBy("source", "log_partition").agg(

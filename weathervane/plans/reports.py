@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathervane.functions.formatting import number_to_text, to_fahrenheit
-from weathervane.operators.aggregates import count_by, mean_by, reading_summary_by, temp_range_by
+from weathervane.operators.aggregates import count_by, mean, mean_by, mean_of, reading_summary_by, temp_range_by
 from weathervane.operators.band import band_join, band_match_counts
 from weathervane.operators.decode import decode_alerts, decode_readings
 from weathervane.operators import filters
@@ -119,7 +119,11 @@ def recent_red_mean_by_station(readings: DataFrame, alerts: DataFrame, as_of: st
     return (
         near.where(F.col("n") > 0)
         .groupBy("station")
-        .agg(weighted_mean(F.col("temperature"), F.col("n")).alias("averageTemp"))
+        .agg(
+            mean(weighted_mean(F.col("temperature"), F.col("n")), F.min("temperature"), F.max("temperature")).alias(
+                "averageTemp"
+            )
+        )
     )
 
 
@@ -158,7 +162,7 @@ def joined_reports_of_pairs(pairs: DataFrame) -> dict[int, DataFrame]:
         9: red.groupBy(F.lit(RED).alias("type")).agg(F.min("temperature").alias("minTemp")),
         11: pairs.where(F.col("is_red") & F.col("is_recent"))
         .groupBy("station")
-        .agg(F.avg("temperature").alias("averageTemp")),
+        .agg(mean_of("temperature").alias("averageTemp")),
     }
 
 
@@ -257,7 +261,7 @@ def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> Da
             (3, "minTemp", lo_seeded),
             (3, "maxTemp", hi_seeded),
             (7, "minTemperature", F.col("red_lo")),
-            (10, "averageTemp", (F.col("total") / F.col("count"))),
+            (10, "averageTemp", mean(F.col("total") / F.col("count"), F.col("lo"), F.col("hi"))),
             (11, "averageTemp", F.when(F.col("rr_n") > 0, (F.col("rr_total") / F.col("rr_n")))),
         ],
     )

@@ -17,7 +17,7 @@ from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, STATION_FE
 from weathervane.sources.workspace import new_run_dir
 from weathervane.streaming.fanout import fanout_table, start_fanout_stream
 from weathervane.streaming.ingest import start_ingest, typed_table
-from weathervane.streaming.reports import JOINED_REPORTS, pairs_schema
+from weathervane.streaming.reports import pairs_schema
 from weathervane.streaming.runner import (
     ALL_REPORTS,
     open_deployment,
@@ -137,8 +137,9 @@ def alert_reading_pairs_stream(spark: SparkSession, source_dir: str, as_of: str
         stream_topic(spark, source_dir, ALERTS_TOPIC),
         deployment,
         as_of,
-        JOINED_REPORTS,
+        (),
         ingest_partitions=_cores(spark),
+        keep_pairs=True,
     )
     return spark.read.schema(pairs_schema(spark)).parquet(deployment.pairs)
 

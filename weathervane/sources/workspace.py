@@ -38,6 +38,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Makes sure that a folder exists, so that a stream can start to read it empty."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(place)
+
+
 def written(result: DataFrame, name: str) -> DataFrame:
     """Writes a job's result table to a new folder and returns it from there."""
     path = new_run_dir(result.sparkSession, name)

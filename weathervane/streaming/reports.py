@@ -31,7 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from weathervane.operators.aggregates import count_by, mean_by, temp_range_by
 from weathervane.operators.band import BAND_SECONDS
 from weathervane.operators.filters import RED, is_recent, is_type
-from weathervane.plans.reports import REPORT_NAMES, as_report_rows, joined_reports_of_pairs
+from weathervane.operators.lateness import DEFAULT_DELAY_SECONDS
+from weathervane.plans.reports import REPORT_NAMES, as_report_rows, joined_reports_of_pairs, union_all
 from weathervane.schemas import ALERTS, READINGS, REPORT_COLUMNS
 from weathervane.streaming.results import ResultsTable
 
@@ -39,10 +40,6 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
-# Lateness allowed on each join input: the band's full width plus a second.
-# A smaller delay would drop readings that arrive with their own alert's time.
-DEFAULT_JOIN_DELAY = "21 seconds"
-
 READING_REPORTS = (1, 2, 3, 4, 10)
 ALERT_REPORTS = (5, 6)
 JOINED_REPORTS = (7, 8, 9, 11)
@@ -117,7 +114,7 @@ def stream_pairs(
     readings: DataFrame,
     as_of: str | None,
     band_seconds: int = BAND_SECONDS,
-    delay: str = DEFAULT_JOIN_DELAY,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
 ) -> DataFrame:
     """Stream-stream band join of typed alerts and readings, appending pairs.
 
@@ -126,8 +123,13 @@ def stream_pairs(
     batch join, so one busy station spreads over many state partitions. The
     alert's recency is decided when the alert is joined, with the clock of
     ``as_of`` (now, when not given), and stored with the pair.
+
+    Records up to ``delay_seconds`` behind the newest one join; by default that
+    is the band's full width and a second. Pairs of later records are missing
+    until :func:`~weathervane.streaming.repair.repair_late_pairs` adds them.
     """
     width = band_seconds * 1_000_000
+    delay = f"{delay_seconds + 1} seconds"  # a record right at the watermark is dropped already
     a = alerts.where(F.col("station_id").isNotNull()).withWatermark("ts", delay)
     t = F.unix_micros(F.col("ts"))
     slot = t - F.pmod(t, F.lit(width))
@@ -185,11 +187,11 @@ def start_pairs_stream(
     checkpoint_dir: str,
     as_of: str | None,
     trigger: dict | None = None,
-    delay: str = DEFAULT_JOIN_DELAY,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
 ) -> StreamingQuery:
     """First stage: append band pairs to the pairs table (exactly once)."""
     writer = (
-        stream_pairs(alerts_stream, readings_stream, as_of, delay=delay)
+        stream_pairs(alerts_stream, readings_stream, as_of, delay_seconds=delay_seconds)
         .writeStream.format("parquet")
         .option("path", pairs_dir)
         .option("checkpointLocation", checkpoint_dir)
@@ -213,16 +215,17 @@ def pairs_schema(spark: SparkSession):
 
 def start_joined_report_stream(
     spark: SparkSession,
-    pairs_dir: str,
+    pairs_dirs: tuple[str, ...],
     report: int,
     results: ResultsTable,
     tag: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Second stage: keep one joined report up to date from the pairs table."""
-    pairs = spark.readStream.schema(pairs_schema(spark)).parquet(pairs_dir)
-    aggregate = joined_reports_of_pairs(pairs)[report]
+    """Second stage: keep one joined report up to date from the pairs tables, the
+    streamed one and that of late pairs."""
+    tables = [spark.readStream.schema(pairs_schema(spark)).parquet(folder) for folder in pairs_dirs]
+    aggregate = joined_reports_of_pairs(union_all(tables))[report]
     return _start_update_stream(aggregate, report, results, tag, checkpoint_dir, trigger)
 
 

@@ -5,6 +5,7 @@ A deployment lives under one root folder::
     <root>/runs/<run>/readings        typed readings + quarantine (ingest sink)
     <root>/runs/<run>/alerts          typed alerts + quarantine (ingest sink)
     <root>/runs/<run>/pairs           band pairs (first join stage)
+    <root>/runs/<run>/late-pairs      pairs of late records, added by repairs
     <root>/runs/<run>/checkpoints/*   one checkpoint per streaming query
     <root>/results                    latest value per report, group and field
 
@@ -16,6 +17,7 @@ oldest retained record - and switches the results table to it when it starts.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -23,6 +25,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from weathervane.operators.lateness import DEFAULT_DELAY_SECONDS
+from weathervane.sources.workspace import make_folder
 from weathervane.streaming.ingest import start_ingest, typed_table
 from weathervane.streaming.reports import (
     ALERT_REPORTS,
@@ -34,6 +38,7 @@ from weathervane.streaming.reports import (
 )
 from weathervane.streaming.results import ResultsTable
 
+LOG = logging.getLogger(__name__)
 ALL_REPORTS = READING_REPORTS + ALERT_REPORTS + JOINED_REPORTS
 
 
@@ -56,6 +61,10 @@ class Deployment:
     def pairs(self) -> str:
         return f"{self.root}/runs/{self.run}/pairs"
 
+    @property
+    def late_pairs(self) -> str:
+        return f"{self.root}/runs/{self.run}/late-pairs"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/runs/{self.run}/checkpoints/{name}"
 
@@ -85,6 +94,26 @@ def _await(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Records that a finished join left out because they came too late."""
+    return sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+
+
+def run_joined_reports(
+    spark: SparkSession, deployment: Deployment, reports: tuple[int, ...] = JOINED_REPORTS, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Start the joined reports among ``reports`` on the stored pairs."""
+    make_folder(spark, deployment.late_pairs)
+    tables = (deployment.pairs, deployment.late_pairs)
+    return [
+        start_joined_report_stream(
+            spark, tables, report, deployment.results, deployment.run, deployment.checkpoint(f"report-{report}"), trigger
+        )
+        for report in reports
+        if report in JOINED_REPORTS
+    ]
+
+
 def run_report_streams(
     spark: SparkSession,
     readings_raw: DataFrame,
@@ -94,6 +123,8 @@ def run_report_streams(
     reports: tuple[int, ...] = ALL_REPORTS,
     trigger: dict | None = None,
     ingest_partitions: int | None = None,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS,
+    keep_pairs: bool = False,
 ) -> list[StreamingQuery]:
     """Start ingest, report and join streams for ``reports``.
 
@@ -101,11 +132,14 @@ def run_report_streams(
     run one after the other and the call returns when all are done. With a
     continuous trigger every query starts at once and keeps running; the
     queries are returned so the caller can stop them. ``ingest_partitions``
-    is passed to :func:`~weathervane.streaming.ingest.start_ingest`.
+    is passed to :func:`~weathervane.streaming.ingest.start_ingest`,
+    ``delay_seconds`` to the join. With ``keep_pairs`` the pairs table is kept
+    without any joined report, too.
     """
+    joins = keep_pairs or any(r in JOINED_REPORTS for r in reports)
     once = trigger is None or trigger.get("availableNow") or trigger.get("once")
-    needs_readings = any(r in READING_REPORTS or r in JOINED_REPORTS for r in reports)
-    needs_alerts = any(r in ALERT_REPORTS or r in JOINED_REPORTS for r in reports)
+    needs_readings = joins or any(r in READING_REPORTS for r in reports)
+    needs_alerts = joins or any(r in ALERT_REPORTS for r in reports)
     started: list[StreamingQuery] = []
 
     stage: list[StreamingQuery] = []
@@ -141,29 +175,24 @@ def run_report_streams(
         else:
             continue
         stage.append(start_report_stream(src, report, results, run, deployment.checkpoint(f"report-{report}"), trigger))
-    if any(r in JOINED_REPORTS for r in reports):
-        stage.append(
-            start_pairs_stream(
-                typed_alerts,
-                typed_readings,
-                deployment.pairs,
-                deployment.checkpoint("pairs"),
-                as_of,
-                trigger,
-            )
+    if joins:
+        pairs = start_pairs_stream(
+            typed_alerts,
+            typed_readings,
+            deployment.pairs,
+            deployment.checkpoint("pairs"),
+            as_of,
+            trigger,
+            delay_seconds,
         )
+        stage.append(pairs)
     started += stage
     if once:
         _await(stage)
+        if joins and (dropped := dropped_by_watermark(pairs)):
+            LOG.warning("%d records came too late for the join; repair_late_pairs adds their pairs", dropped)
 
-    stage = []
-    for report in reports:
-        if report in JOINED_REPORTS:
-            stage.append(
-                start_joined_report_stream(
-                    spark, deployment.pairs, report, results, run, deployment.checkpoint(f"report-{report}"), trigger
-                )
-            )
+    stage = run_joined_reports(spark, deployment, reports, trigger)
     started += stage
     if once:
         _await(stage)
