@@ -150,11 +150,16 @@ def test_compaction_keeps_latest_values(spark, scratch):
     schema = "report int, group_value string, metric string, value double"
     table.merge_batch(spark.createDataFrame([(1, "a", "count", 1.0), (1, "b", "count", 5.0)], schema), "r", 0)
     table.merge_batch(spark.createDataFrame([(1, "a", "count", 2.0)], schema), "r", 1)
-    assert table.compact(spark) == 1
+    assert table.compact(spark) == {1: 1}
     table.merge_batch(spark.createDataFrame([(1, "a", "count", 3.0)], schema), "r", 2)
     assert sorted(tuple(r) for r in table.latest(spark).collect()) == [(1, "a", "count", 3.0), (1, "b", "count", 5.0)]
-    assert table.compact(spark) == 2
-    assert sorted(tuple(r) for r in table.latest(spark).collect()) == [(1, "a", "count", 3.0), (1, "b", "count", 5.0)]
+    # Another report, whose batches are numbered on their own, keeps its updates.
+    table.merge_batch(spark.createDataFrame([(7, "a", "minTemperature", 4.0)], schema), "r", 0)
+    assert table.values(spark, "r", 7).count() == 1 and table.values(spark, "r", 1, before=1).count() == 2
+    assert table.compact(spark) == {1: 2, 7: 0}
+    assert sorted(tuple(r) for r in table.latest(spark).collect()) == [
+        (1, "a", "count", 3.0), (1, "b", "count", 5.0), (7, "a", "minTemperature", 4.0)
+    ]
 
 
 def test_archived_topic_streams_from_a_file_and_from_a_folder(spark, scratch):
@@ -175,4 +180,4 @@ def test_archived_topic_streams_from_a_file_and_from_a_folder(spark, scratch):
 
 def test_results_are_empty_before_the_first_update(spark, scratch):
     results = ResultsTable(f"{scratch}/results")
-    assert results._updates(spark, "none").count() == 0
+    assert results.updates(spark, "none").count() == 0

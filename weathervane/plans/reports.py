@@ -351,7 +351,7 @@ def encode_report_rows(rows: DataFrame) -> DataFrame:
         for m in metrics:
             cond = (F.col("report") == F.lit(report)) & (F.col("metric") == F.lit(m))
             value = F.when(cond, _record_json(report, m)) if value is None else value.when(cond, _record_json(report, m))
-    return rows.select("report", F.col("group_value").alias("key"), value.alias("value"))
+    return rows.select("report", F.col("group_value").alias("key"), F.col("metric").alias("field"), value.alias("value"))
 
 
 def write_result_topics(records: DataFrame, out_dir: str) -> None:
@@ -495,7 +495,7 @@ def report_results_encode(spark: SparkSession, source_dir: str, as_of: str | Non
         out,
         as_of,
     )
-    write_result_topics(encode_report_rows(rows), f"{out}/topics")
+    write_result_topics(encode_report_rows(rows).drop("field"), f"{out}/topics")
     return spark.read.parquet(f"{out}/topics").select(F.col("report").cast("int").alias("report"), "key", "value")
 
 

@@ -17,7 +17,7 @@ from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, STATION_FE
 from weathervane.sources.workspace import new_run_dir
 from weathervane.streaming.fanout import fanout_table, start_fanout_stream
 from weathervane.streaming.ingest import start_ingest, typed_table
-from weathervane.streaming.reports import pairs_schema
+from weathervane.streaming.reports import last_records, pairs_schema
 from weathervane.streaming.runner import (
     ALL_REPORTS,
     open_deployment,
@@ -115,6 +115,23 @@ def weather_reports_stream(spark: SparkSession, source_dir: str, as_of: str | No
     return _run(spark, source_dir, "stream-weather-reports", ALL_REPORTS, as_of)
 
 
+def report_updates_publish_stream(
+    spark: SparkSession, source_dir: str, as_of: str | None = DEFAULT_AS_OF
+) -> DataFrame:
+    """All eleven reports on streams that send each changed value as a keyed JSON record
+    to the report's result topic; returns the last record per report, key and field."""
+    deployment = open_deployment(spark, new_run_dir(spark, "stream-publish"), publish=True)
+    run_report_streams(
+        spark,
+        stream_topic(spark, source_dir, READINGS_TOPIC),
+        stream_topic(spark, source_dir, ALERTS_TOPIC),
+        deployment,
+        as_of,
+        ingest_partitions=_cores(spark),
+    )
+    return last_records(spark, deployment.results, deployment.run)
+
+
 def reports_replay(spark: SparkSession, source_dir: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """The single-input reports recomputed from the first record with fresh state."""
     return replay_reports(

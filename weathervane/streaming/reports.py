@@ -32,7 +32,7 @@ from weathervane.operators.aggregates import count_by, mean_by, temp_range_by
 from weathervane.operators.band import BAND_SECONDS
 from weathervane.operators.filters import RED, is_recent, is_type
 from weathervane.operators.lateness import DEFAULT_DELAY_SECONDS
-from weathervane.plans.reports import REPORT_NAMES, as_report_rows, joined_reports_of_pairs, union_all
+from weathervane.plans.reports import REPORT_NAMES, as_report_rows, encode_report_rows, joined_reports_of_pairs, union_all
 from weathervane.schemas import ALERTS, READINGS, REPORT_COLUMNS
 from weathervane.streaming.results import ResultsTable
 
@@ -74,6 +74,25 @@ def single_input_report(typed: DataFrame, report: int) -> DataFrame:
     return builders[report](typed)
 
 
+def publish_changes(spark: SparkSession, results: ResultsTable, report: int, tag: str, batch_id: int) -> None:
+    """Appends a keyed JSON record to the report's topic for every value that a merged
+    batch has changed. A retried batch replaces its own records."""
+    new = results.updates(spark, tag).where((F.col("report") == report) & (F.col("batch") == batch_id)).drop("batch")
+    old = results.values(spark, tag, report, before=batch_id).withColumnRenamed("value", "old")
+    same = [new[c].eqNullSafe(old[c]) for c in ("group_value", "metric")]
+    changed = new.join(old, [*same, new["value"].eqNullSafe(old["old"])], "left_anti")
+    records = encode_report_rows(changed).withColumn("batch", F.lit(batch_id).cast("long"))
+    writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("report", "batch").parquet(f"{results.topics}/run={tag}")
+
+
+def last_records(spark: SparkSession, results: ResultsTable, tag: str) -> DataFrame:
+    """The last record sent per report, key and result field."""
+    columns = "key string, field string, value string, report int, batch long"
+    sent = spark.read.schema(columns).parquet(f"{results.topics}/run={tag}")
+    return sent.groupBy("report", "key", "field").agg(F.max_by("value", "batch").alias("value"))
+
+
 def _start_update_stream(
     aggregate: DataFrame,
     report: int,
@@ -84,6 +103,8 @@ def _start_update_stream(
 ) -> StreamingQuery:
     def merge(batch: DataFrame, batch_id: int) -> None:
         results.merge_batch(as_report_rows(report, batch), tag, batch_id)
+        if results.topics is not None:
+            publish_changes(aggregate.sparkSession, results, report, tag, batch_id)
 
     writer = (
         aggregate.writeStream.outputMode("update")

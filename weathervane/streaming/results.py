@@ -33,10 +33,11 @@ def run_tag(checkpoint_dir: str) -> str:
 
 
 class ResultsTable:
-    """Latest report values merged from update batches, under ``root``."""
+    """Latest report values merged from update batches, under ``root``. With ``topics``,
+    changed values are also sent as records to topics under that folder."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    def __init__(self, root: str, topics: str | None = None):
+        self.root, self.topics = root.rstrip("/"), topics
 
     def start_run(self, spark: SparkSession, tag: str) -> None:
         """Make ``tag`` the run that readers see."""
@@ -67,63 +68,57 @@ class ResultsTable:
             .parquet(f"{self.root}/run={tag}")
         )
 
-    def _updates(self, spark: SparkSession, tag: str) -> DataFrame:
-        """All updates of a run; none before its first batch has rows."""
-        schema = "group_value string, metric string, value double, report int, batch long"
+    def _read(self, spark: SparkSession, folder: str, columns: str) -> DataFrame:
+        """A table of this folder; empty before anything was written."""
         try:
-            updates = spark.read.schema(schema).parquet(f"{self.root}/run={tag}")
+            return spark.read.schema(columns).parquet(f"{self.root}/{folder}")
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            updates = spark.createDataFrame([], schema)
-        return updates.select("report", "group_value", "metric", "value", "batch")
+            return spark.createDataFrame([], columns)
 
-    def _snapshot(self, spark: SparkSession, tag: str) -> tuple[DataFrame, int] | None:
-        """The newest snapshot of a run and the last batch it covers, if any."""
-        try:
-            snaps = spark.read.parquet(f"{self.root}/snapshots/run={tag}")
-        except AnalysisException:
-            return None
-        upto = snaps.agg(F.max("upto")).first()[0]
-        if upto is None:
-            return None
-        rows = snaps.where(F.col("upto") == F.lit(upto)).select(
-            *REPORT_COLUMNS, F.col("upto").cast("long").alias("batch")
-        )
-        return rows, int(upto)
-
-    def _merged(self, spark: SparkSession, tag: str, upto: int | None = None) -> DataFrame:
-        updates = self._updates(spark, tag)
-        snapshot = self._snapshot(spark, tag)
-        if snapshot is not None:
-            rows, covered = snapshot
-            # Partition pruning keeps the read to the batches after the snapshot.
-            updates = rows.unionByName(updates.where(F.col("batch") > F.lit(covered)))
-        if upto is not None:
-            updates = updates.where(F.col("batch") <= F.lit(upto))
-        return (
-            updates.groupBy("report", "group_value", "metric")
-            .agg(F.max_by("value", "batch").alias("value"))
-            .select(*REPORT_COLUMNS)
-        )
+    def updates(self, spark: SparkSession, tag: str) -> DataFrame:
+        """All updates of a run with the batch they came in; none before its first batch has rows."""
+        columns = "group_value string, metric string, value double, report int, batch long"
+        return self._read(spark, f"run={tag}", columns).select(*REPORT_COLUMNS, "batch")
+
+    def values(self, spark: SparkSession, tag: str, report: int | None = None, before: int | None = None) -> DataFrame:
+        """Per report, group and field, the value from the newest batch, of one
+        ``report`` and of the batches ``before`` one when given.
+
+        Each report has its own batch numbers, and so its own snapshots. Its newest one
+        stands for all batches that it covers; partition pruning skips their files.
+        """
+        columns = "group_value string, metric string, value double, report int, batch long"
+        updates, snapshots = self.updates(spark, tag), self._read(spark, f"snapshots/run={tag}", columns)
+        wanted = F.lit(True)
+        if report is not None:
+            wanted = wanted & (F.col("report") == report)
+        if before is not None:
+            wanted = wanted & (F.col("batch") < before)
+        newest = snapshots.where(wanted).groupBy("report").agg(F.max("batch")).collect()
+        covered, snapshot = F.lit(False), F.lit(False)
+        for number, batch in newest:
+            covered = covered | ((F.col("report") == number) & (F.col("batch") <= batch))
+            snapshot = snapshot | ((F.col("report") == number) & (F.col("batch") == batch))
+        rows = updates.where(wanted & ~covered).unionByName(snapshots.where(wanted & snapshot))
+        return rows.groupBy("report", "group_value", "metric").agg(F.max_by("value", "batch").alias("value"))
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """Per report, group and field, the value from the newest batch."""
-        return self._merged(spark, self.current_run(spark))
+        return self.values(spark, self.current_run(spark)).select(*REPORT_COLUMNS)
 
-    def compact(self, spark: SparkSession) -> int:
-        """Write a snapshot of the latest values up to the newest merged batch,
-        so later reads skip every batch it covers; returns that batch id.
+    def compact(self, spark: SparkSession) -> dict[int, int]:
+        """Writes a snapshot of each report's latest values, so that later reads skip
+        the batches it covers; returns the last batch covered per report.
 
         Batches are never removed; a snapshot only bounds what readers scan.
         Safe while streams keep merging: it covers exactly the batches that
         existed when it started.
         """
         tag = self.current_run(spark)
-        upto = self._updates(spark, tag).agg(F.max("batch")).first()[0]
-        if upto is None:
-            return -1
-        self._merged(spark, tag, int(upto)).write.mode("overwrite").parquet(
-            f"{self.root}/snapshots/run={tag}/upto={int(upto)}"
-        )
-        return int(upto)
+        ends = dict(self.updates(spark, tag).groupBy("report").agg(F.max("batch")).collect())
+        for report, batch in ends.items():
+            rows = self.values(spark, tag, report, before=batch + 1).drop("report")
+            rows.write.mode("overwrite").parquet(f"{self.root}/snapshots/run={tag}/report={report}/batch={batch}")
+        return ends

@@ -8,6 +8,7 @@ A deployment lives under one root folder::
     <root>/runs/<run>/late-pairs      pairs of late records, added by repairs
     <root>/runs/<run>/checkpoints/*   one checkpoint per streaming query
     <root>/results                    latest value per report, group and field
+    <root>/result-topics              changed values as keyed records, if published
 
 Starting again with the same root resumes the current run from its
 checkpoints: offsets and aggregate state come back, so records read before the
@@ -48,6 +49,7 @@ class Deployment:
 
     root: str
     run: str
+    publish: bool = False
 
     @property
     def readings(self) -> str:
@@ -70,11 +72,12 @@ class Deployment:
 
     @property
     def results(self) -> ResultsTable:
-        return ResultsTable(f"{self.root}/results")
+        return ResultsTable(f"{self.root}/results", f"{self.root}/result-topics" if self.publish else None)
 
 
-def open_deployment(spark: SparkSession, root: str, replay: bool = False) -> Deployment:
-    """The deployment's current run, or a new one for a first start or a replay."""
+def open_deployment(spark: SparkSession, root: str, replay: bool = False, publish: bool = False) -> Deployment:
+    """The deployment's current run, or a new one for a first start or a replay. With
+    ``publish``, its streams also send each changed value to the report's result topic."""
     root = root.rstrip("/")
     results = ResultsTable(f"{root}/results")
     run = None
@@ -86,7 +89,7 @@ def open_deployment(spark: SparkSession, root: str, replay: bool = False) -> Dep
     if run is None:
         run = uuid.uuid4().hex[:16]
         results.start_run(spark, run)
-    return Deployment(root, run)
+    return Deployment(root, run, publish)
 
 
 def _await(queries: list[StreamingQuery]) -> None:
