@@ -11,7 +11,7 @@ from tests.test_golden_reports import ALERTS, AS_OF, READINGS
 from weathervane.operators.decode import decode_alerts, decode_readings
 from weathervane.plans.reports import all_report_rows
 from weathervane.sources.records import read_records, write_records
-from weathervane.streaming.fanout import fanout_table, start_fanout_stream
+from weathervane.streaming.fanout import fanout_table, start_fanout_streams
 from weathervane.streaming.ingest import quarantine_table, start_ingest, typed_table
 from weathervane.streaming.results import ResultsTable
 from weathervane.streaming.runner import replay_reports, resume_reports
@@ -110,9 +110,11 @@ def test_fanout_stream_restart_adds_no_duplicates(spark, scratch):
     folder = f"{scratch}/topics/feed"
     feed = [('{"id":1}', '{"payload":{"id":%d,"name":"s%d","location":"x"}}' % (i, i), i) for i in range(6)]
     _append(spark, folder, feed[:3])
-    start_fanout_stream(read_records(spark, folder, streaming=True), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    for q in start_fanout_streams(read_records(spark, folder, streaming=True), f"{scratch}/out", f"{scratch}/ck"):
+        q.awaitTermination()
     _append(spark, folder, feed[3:], 3)
-    start_fanout_stream(read_records(spark, folder, streaming=True), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    for q in start_fanout_streams(read_records(spark, folder, streaming=True), f"{scratch}/out", f"{scratch}/ck"):
+        q.awaitTermination()
     out = fanout_table(spark, f"{scratch}/out")
     assert out.count() == 12
     assert out.groupBy("kind").count().collect() and out.select("log_offset", "kind").distinct().count() == 12

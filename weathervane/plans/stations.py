@@ -9,17 +9,24 @@ stream produces the same records again rather than new ones.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weathervane.functions.formatting import format_alert_date, format_temperature
+from weathervane.functions.json import is_json_number, is_json_object_text, is_json_string, json_text, parse_json_value
+from weathervane.operators.aggregates import count_by
 from weathervane.operators.decode import decode_station_feed
+from weathervane.operators.filters import alerts_of_type
+from weathervane.plans.reports import run_all_reports
 from weathervane.plans.sql import CLASSIFIED_STATION_FEED, with_ctes
 from weathervane.sources.records import (
     ALERTS_TOPIC,
     READINGS_TOPIC,
     STATION_FEED,
     STATION_TABLE,
+    append_records,
     read_stations,
     read_topic,
     table_path,
@@ -40,6 +47,7 @@ CONNECT_SCHEMA_JSON = (
 TEMPERATURE_LOW_TENTHS = -100
 TEMPERATURE_STEPS = 611
 ALERT_TYPES = ("green", "red")
+FANOUT_TOPICS = {"reading": READINGS_TOPIC, "alert": ALERTS_TOPIC}
 
 
 def checked_stations(stations: DataFrame) -> DataFrame:
@@ -83,9 +91,77 @@ def publish_stations(stations: DataFrame, with_schema: bool = True) -> DataFrame
     return stations.select(F.col("id").alias("station_id"), value.alias("value"))
 
 
+def _key(station_id: Column) -> Column:
+    return F.to_json(F.struct(station_id.alias("id")))
+
+
+def append_stations(stations: DataFrame, topics_dir: str, at: datetime | None = None) -> None:
+    """Appends each station row to the station feed as a change record of the moment ``at`` (now)."""
+    records = publish_stations(stations).select(_key(F.col("station_id")).alias("key"), "value", _moment(at).alias("ts"))
+    append_records(records, table_path(topics_dir, STATION_FEED))
+
+
+def _moment(at: datetime | None) -> Column:
+    return F.lit(at or datetime.now(timezone.utc)).cast("timestamp")
+
+
 def station_table_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The station table as change records for the station feed topic."""
-    return publish_stations(read_stations(spark, table_path(source_dir, STATION_TABLE)))
+    """The station table as change records, appended to a station feed in a new run
+    folder and returned from there."""
+    topics = new_run_dir(spark, "station-publish")
+    append_stations(read_stations(spark, table_path(source_dir, STATION_TABLE)), topics)
+    station_id = F.get_json_object("key", "$.id").cast("long")
+    return read_topic(spark, topics, STATION_FEED).select(station_id.alias("station_id"), "value")
+
+
+def station_changes(stations: DataFrame, feed_raw: DataFrame) -> DataFrame:
+    """What the station feed has to be told: station_id (text), change (``new``,
+    ``changed`` or ``removed``), name and location.
+
+    The feed's last word on a station is its last valid change record or deletion (a
+    record without a value whose key names the station), by record time and then log
+    position. Ids compare as text, names and locations exactly, and null equals null.
+    """
+    position = F.struct("ts", "log_partition", "log_offset")
+    events = decode_station_feed(feed_raw).select(
+        "station_id", position.alias("position"), F.struct(F.lit(False).alias("deleted"), "station", "location").alias("said")
+    )
+    key = parse_json_value(F.col("key"))
+    is_id = is_json_string(key, "$.id") | is_json_number(key, "$.id")
+    nothing = F.lit(None).cast("string")
+    deletions = feed_raw.where(F.col("value").isNull() & is_json_object_text(F.col("key")) & is_id).select(
+        json_text(key, "$.id").alias("station_id"),
+        position.alias("position"),
+        F.struct(F.lit(True).alias("deleted"), nothing.alias("station"), nothing.alias("location")).alias("said"),
+    )
+    last = events.unionByName(deletions).groupBy("station_id").agg(F.max_by("said", "position").alias("said"))
+    now = stations.select(F.col("id").cast("string").alias("station_id"), "name", "location", F.lit(True).alias("exists"))
+    both = now.join(last, "station_id", "full_outer")
+    known = ~F.coalesce(F.col("said.deleted"), F.lit(True))
+    same = F.col("name").eqNullSafe(F.col("said.station")) & F.col("location").eqNullSafe(F.col("said.location"))
+    change = (
+        F.when(F.col("exists") & ~known, "new")
+        .when(F.col("exists") & ~same, "changed")
+        .when(F.col("exists").isNull() & known, "removed")
+    )
+    return both.select("station_id", change.alias("change"), "name", "location").where(F.col("change").isNotNull())
+
+
+def append_changes(changes: DataFrame, topics_dir: str, at: datetime | None = None) -> None:
+    """Appends a change record for each new or changed station and a deletion for each removed one."""
+    kept = changes.where("change != 'removed'").select(F.col("station_id").cast("long").alias("id"), "name", "location")
+    gone = changes.where("change = 'removed'").select(_key(F.col("station_id")).alias("key"), F.lit(None).cast("string").alias("value"))
+    records = publish_stations(kept).select(_key(F.col("station_id")).alias("key"), "value").unionByName(gone)
+    append_records(records.withColumn("ts", _moment(at)), table_path(topics_dir, STATION_FEED))
+
+
+def station_changes_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stations whose rows differ from what the station feed last said, with the
+    records that tell it so appended to a feed topic in a new run folder."""
+    stations = read_stations(spark, table_path(source_dir, STATION_TABLE))
+    changes = written(station_changes(stations, read_topic(spark, source_dir, STATION_FEED)), "station-changes")
+    append_changes(changes, new_run_dir(spark, "station-changes-feed"))
+    return changes
 
 
 def _draw(salt: str) -> Column:
@@ -141,6 +217,40 @@ def station_feed_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows
 
 
+def append_fanout(spark: SparkSession, topics_dir: str) -> None:
+    """Appends the simulated reading and alert of each record of a folder's station feed to its topics."""
+    rows = fanout_rows(decode_station_feed(read_topic(spark, topics_dir, STATION_FEED)))
+    for kind, topic in FANOUT_TOPICS.items():
+        append_records(fanout_records(rows, kind), table_path(topics_dir, topic))
+
+
+def station_table_to_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From the station table to the reports: each station is published to a new feed,
+    the feed fans out into new readings and alerts topics, and the reports read those.
+
+    One row per station name with its reading and alert counts, temperature range and
+    mean, red alerts and the lowest reading near one.
+    """
+    topics = new_run_dir(spark, "station-reports")
+    append_stations(read_stations(spark, table_path(source_dir, STATION_TABLE)), topics)
+    append_fanout(spark, topics)
+    out = f"{topics}/results"
+    rows = run_all_reports(spark, read_topic(spark, topics, READINGS_TOPIC), read_topic(spark, topics, ALERTS_TOPIC), out)
+    value = lambda report, metric: F.max(F.when((F.col("report") == report) & (F.col("metric") == metric), F.col("value")))
+    by_station = rows.where(F.col("report").isin(1, 3, 5, 7, 10)).groupBy(F.col("group_value").alias("station")).agg(
+        value(1, "count").cast("long").alias("reading_count"),
+        value(5, "count").cast("long").alias("alert_count"),
+        value(3, "minTemp").alias("min_temp"),
+        value(3, "maxTemp").alias("max_temp"),
+        value(10, "averageTemp").alias("avg_temp"),
+        value(7, "minTemperature").alias("red_min_temp"),
+    )
+    red = count_by(alerts_of_type(spark.read.parquet(f"{out}/alerts")), "station", "red_alert_count")
+    columns = ["station", "reading_count", "alert_count", "min_temp", "max_temp", "avg_temp"]
+    red_count = F.coalesce("red_alert_count", F.lit(0).cast("long")).alias("red_alert_count")
+    return by_station.join(red, "station", "left").select(*columns, red_count, "red_min_temp")
+
+
 def latest_station_events(events: DataFrame) -> DataFrame:
     """The compacted station feed: per station id, the name and location of its
     last change record in (record time, log partition, offset) order, with

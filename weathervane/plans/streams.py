@@ -15,7 +15,7 @@ from weathervane.plans.reports import ALL_REPORT_ROWS_QUERY, DEFAULT_AS_OF, REPO
 from weathervane.plans.sql import BAND_PAIRS, CLASSIFIED_ALERTS, CLASSIFIED_READINGS, with_ctes
 from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, STATION_FEED, stream_topic
 from weathervane.sources.workspace import new_run_dir
-from weathervane.streaming.fanout import fanout_table, start_fanout_stream
+from weathervane.streaming.fanout import fanout_table, start_fanout_streams
 from weathervane.streaming.ingest import start_ingest, typed_table
 from weathervane.streaming.reports import last_records, pairs_schema
 from weathervane.streaming.runner import (
@@ -188,9 +188,9 @@ def station_feed_stream_decode(spark: SparkSession, source_dir: str) -> DataFram
 def station_feed_fanout_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reading and alert rows from the continuous station feed fan-out."""
     root = new_run_dir(spark, "stream-fanout")
-    q = start_fanout_stream(stream_topic(spark, source_dir, STATION_FEED), f"{root}/out", f"{root}/checkpoint")
-    q.awaitTermination()
-    return fanout_table(spark, f"{root}/out")
+    for q in start_fanout_streams(stream_topic(spark, source_dir, STATION_FEED), f"{root}/topics", f"{root}/checkpoint"):
+        q.awaitTermination()
+    return fanout_table(spark, f"{root}/topics")
 
 
 # ---------------------------------------------------------------------------

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weathervane.operators.changelog import Running, running_aggregates
 from weathervane.schemas import RAW_COLUMNS, RAW_RECORD, STATIONS
+from weathervane.sources.workspace import make_folder
 
 # Topic names of the log and the files that archive them.
 STATION_FEED = "station_feed"
@@ -18,6 +20,9 @@ READINGS_TOPIC = "standard_weather"
 ALERTS_TOPIC = "weather_alerts"
 STATION_TABLE = "weather_stations"
 
+LOG_PARTITIONS = 8
+APPEND_SHARES = 32
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Path of an archived topic or table inside a folder of Parquet tables."""
@@ -123,6 +128,32 @@ def write_records(records: DataFrame, path: str, mode: str = "append") -> None:
     records.select(*RAW_COLUMNS).write.mode(mode).parquet(path)
 
 
+def append_records(records: DataFrame, path: str, partitions: int = LOG_PARTITIONS) -> None:
+    """Appends new records (key, value, ts) to an archived topic at the next free log positions.
+
+    The key decides the log partition, as in a message log. Offsets go on from the
+    topic's last ones without gaps or repeats, in order of record time to the second.
+    They are counted in parallel: by second and by a share of the keys, with only the
+    totals of these parts added up. One job at a time may append to a topic.
+    """
+    spark = records.sparkSession
+    share = F.pmod(F.xxhash64("key", "value"), F.lit(APPEND_SHARES))
+    dealt = records.select(
+        F.col("key").cast("string"),
+        F.col("value").cast("string"),
+        F.col("ts"),
+        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("log_partition"),
+    ).withColumn("_part", F.struct(F.unix_seconds("ts").alias("second"), share.alias("share")))
+    before = {"_before": Running("count")}
+    counted = running_aggregates(dealt, ["log_partition"], ["_part", "ts", "key", "value"], F.col("_part"), before, inclusive=False)
+    make_folder(spark, path)
+    ends = spark.read.schema(RAW_RECORD).parquet(path).groupBy("log_partition").agg(F.max("log_offset").alias("last"))
+    last = dict(ends.collect())  # a row for each log partition
+    starts = spark.createDataFrame([(p, last.get(p, -1) + 1) for p in range(partitions)], "log_partition int, _start long")
+    offset = (F.col("_before") + F.col("_start")).cast("long").alias("log_offset")
+    write_records(counted.join(starts, "log_partition").select("key", "value", "ts", "log_partition", offset), path)
+
+
 def read_stations(
     spark: SparkSession,
     source: str,

@@ -1,11 +1,9 @@
-"""Continuous fan-out of the station feed into reading and alert records.
+"""Continuous fan-out of the station feed into the readings and alerts topics.
 
-Each valid station feed record becomes one reading record and one alert
-record. The output is a Parquet table partitioned by ``kind``, written by the
-exactly-once file sink: after stops and restarts each feed record has given
-exactly one of each, and because the simulated values derive from the record
-itself, a restart never generates different values for a record it already
-processed.
+Each valid station feed record becomes one reading record and one alert record. Each
+topic has its own stream with the exactly-once file sink: after stops and restarts each
+feed record has given exactly one record to either topic, and because the simulated
+values derive from the feed record itself, both streams agree on it.
 """
 
 from __future__ import annotations
@@ -15,50 +13,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weathervane.operators.decode import decode_station_feed
-from weathervane.plans.stations import fanout_rows
-from weathervane.schemas import RAW_RECORD, RAW_COLUMNS
+from weathervane.plans.stations import FANOUT_TOPICS, fanout_records, fanout_rows
+from weathervane.sources.records import read_topic, table_path
 
-FANOUT_COLUMNS = [
-    "kind", "log_partition", "log_offset", "ts", "station_id", "station", "location", "temperature", "type", "date",
-]
+FIELDS = "station string, location string, temperature string, type string, date string"
 
 
-def encoded_fanout(feed_raw: DataFrame) -> DataFrame:
-    """Fan-out rows with the keyed JSON record each becomes on its topic."""
-    rows = fanout_rows(decode_station_feed(feed_raw))
-    opts = {"ignoreNullFields": "false"}
-    value = F.when(
-        F.col("kind") == F.lit("reading"),
-        F.to_json(F.struct("station", "location", "temperature"), opts),
-    ).otherwise(F.to_json(F.struct("station", "location", "type", "date"), opts))
-    return rows.select(*FANOUT_COLUMNS, F.col("station_id").alias("key"), value.alias("value"))
-
-
-def start_fanout_stream(
-    feed_raw_stream: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
-) -> StreamingQuery:
-    return (
-        encoded_fanout(feed_raw_stream)
+def start_fanout_streams(
+    feed_raw_stream: DataFrame, topics_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Starts a stream into the readings topic and one into the alerts topic of a folder."""
+    rows = fanout_rows(decode_station_feed(feed_raw_stream))
+    return [
+        fanout_records(rows, kind)
         .writeStream.format("parquet")
-        .partitionBy("kind")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
+        .option("path", table_path(topics_dir, topic))
+        .option("checkpointLocation", f"{checkpoint_dir}/{topic}")
         .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
-    )
-
-
-def _schema(spark: SparkSession):
-    return encoded_fanout(spark.createDataFrame([], RAW_RECORD)).schema
+        for kind, topic in FANOUT_TOPICS.items()
+    ]
 
 
-def fanout_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All fan-out rows written so far."""
-    return spark.read.schema(_schema(spark)).parquet(out_dir).select(*FANOUT_COLUMNS)
+def fanout_table(spark: SparkSession, topics_dir: str) -> DataFrame:
+    """All fan-out rows in the topics so far, with the fields of their records."""
 
+    def rows(kind: str, topic: str) -> DataFrame:
+        records = read_topic(spark, topics_dir, topic).withColumn("fields", F.from_json("value", FIELDS))
+        position = ["log_partition", "log_offset", "ts"]
+        return records.select(F.lit(kind).alias("kind"), *position, F.col("key").alias("station_id"), "fields.*")
 
-def fanout_topic(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """The raw records appended to the readings (``reading``) or alerts (``alert``) topic."""
-    df = spark.read.schema(_schema(spark)).parquet(out_dir).where(F.col("kind") == F.lit(kind))
-    return df.select(*RAW_COLUMNS)
+    readings, alerts = (rows(kind, topic) for kind, topic in FANOUT_TOPICS.items())
+    return readings.unionByName(alerts)
