@@ -189,9 +189,12 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 # All reports from one decode of each input
 
 
-def reading_band_statistics(readings: DataFrame, alerts: DataFrame, as_of: str | None) -> DataFrame:
+def reading_band_statistics(
+    readings: DataFrame, alerts: DataFrame, as_of: str | None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Partial statistics per (station, location) over all valid readings,
-    including the band counts the joined reports need.
+    including the band counts the joined reports need; ``by`` names further
+    columns of the readings to keep apart.
 
     This is the one pass over the readings that feeds every reading report:
     stations keep one location per record, so (station, location) groups are
@@ -204,7 +207,7 @@ def reading_band_statistics(readings: DataFrame, alerts: DataFrame, as_of: str |
     }
     near = band_match_counts(readings, alerts, flags, keep_unkeyed=True)
     t = F.col("temperature")
-    return near.groupBy("station", "location").agg(
+    return near.groupBy(*by, "station", "location").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(t).alias("lo"),
         F.max(t).alias("hi"),
@@ -216,9 +219,10 @@ def reading_band_statistics(readings: DataFrame, alerts: DataFrame, as_of: str |
     )
 
 
-def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> DataFrame:
+def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """All eleven reports in the long layout from the (station, location)
-    reading statistics and the (station, type) alert counts.
+    reading statistics and the (station, type) alert counts, for each value of the
+    columns ``by``.
 
     One ``GROUPING SETS ((station), (location), ())`` aggregate rolls the
     statistics up to every station-keyed report (1, 3, 7, 10, 11), every
@@ -227,7 +231,9 @@ def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> Da
     operators, so nothing upstream is computed twice. Rows of the conditional
     reports (7, 8, 9, 11) exist only for groups with a matching pair.
     """
-    rolled = stats.groupingSets([["station"], ["location"], []], "station", "location").agg(
+    keys = list(by)
+    sets = [[*keys, "station"], [*keys, "location"], keys]
+    rolled = stats.groupingSets(sets, *keys, "station", "location").agg(
         F.grouping_id().alias("_set"),
         F.sum("n").alias("count"),
         F.min("lo").alias("lo"),
@@ -277,24 +283,26 @@ def report_rows_from_statistics(stats: DataFrame, alert_counts: DataFrame) -> Da
     overall = rows(F.lit(RED), [(9, "minTemp", F.col("red_lo"))])
     # grouping_id: 1 = grouped by station, 2 = by location, 3 = overall.
     reading_rows = rolled.select(
+        *keys,
         F.inline(
             F.when(F.col("_set") == 1, by_station).when(F.col("_set") == 2, by_location).otherwise(overall)
-        )
+        ),
     )
-    counted = alert_counts.groupingSets([["station"], ["type"]], "station", "type").agg(
+    counted = alert_counts.groupingSets([[*keys, "station"], [*keys, "type"]], *keys, "station", "type").agg(
         F.grouping_id().alias("_set"), F.sum("n").alias("count")
     )
     alert_rows = counted.select(
+        *keys,
         F.inline(
             F.when(F.col("_set") == 1, rows(F.col("station"), [(5, "count", F.col("count"))])).otherwise(
                 rows(F.col("type"), [(6, "count", F.col("count"))])
             )
-        )
+        ),
     )
     return (
         reading_rows.unionByName(alert_rows)
         .where(F.col("value").isNotNull())
-        .select(*REPORT_COLUMNS)
+        .select(*keys, *REPORT_COLUMNS)
     )
 
 

@@ -119,6 +119,10 @@ class ResultsTable:
         tag = self.current_run(spark)
         ends = dict(self.updates(spark, tag).groupBy("report").agg(F.max("batch")).collect())
         for report, batch in ends.items():
-            rows = self.values(spark, tag, report, before=batch + 1).drop("report")
-            rows.write.mode("overwrite").parquet(f"{self.root}/snapshots/run={tag}/report={report}/batch={batch}")
+            self.write_snapshot(self.values(spark, tag, report, before=batch + 1), tag, report, batch)
         return ends
+
+    def write_snapshot(self, rows: DataFrame, tag: str, report: int, batch: int) -> None:
+        """Stores a report's values after a batch; readers then skip the batches up to it."""
+        rows = rows.select("group_value", "metric", "value")
+        rows.write.mode("overwrite").parquet(f"{self.root}/snapshots/run={tag}/report={report}/batch={batch}")
