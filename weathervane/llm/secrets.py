@@ -11,6 +11,7 @@ their character class are reported, unless an allow-list knows their form.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,9 +56,33 @@ ALLOWED = (
 )
 
 KINDS = (*PATTERNS, "random")
+#: Masking cuts a text into blocks, so that no cut reads it from its start.
+BLOCK_CHARS = 1024
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each value merged with all before it, as running sums or maxima are.
+
+    Every pass doubles how many values an entry covers, so an array of n takes
+    log2(n) passes and is never copied for each of its entries.
+    """
+    steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(values))
+
+    def widen(covered: Column, step: Column) -> Column:
+        def one(value: Column, at: Column) -> Column:
+            return F.when(at >= step, merge(F.get(covered, at - step), value)).otherwise(value)
+
+        return F.transform(covered, one)
+
+    return F.aggregate(steps, values, widen)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, an array, with the value computed once however often it is used."""
+    return F.flatten(F.transform(F.array(value), use))
+
+
 def matches(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
     """The leftmost non-overlapping matches as an array of (start, end, value),
     without those whose group is shorter than ``least``.
@@ -66,21 +91,21 @@ def matches(text: Column, pattern: str, group: int = 0, least: int = 0) -> Colum
     """
     regex = F.lit(pattern)
     parts = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, regex, F.lit(0)).alias("found"),
+        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+        F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length).alias("found"),
         F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
     )
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        match = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        out = F.when(F.length(part["value"]) >= least, F.concat(state["out"], F.array(match))).otherwise(state["out"])
-        return F.struct(end.alias("at"), out.alias("out"))
+    def placed(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: p["gap"] + F.coalesce(p["found"], F.lit(0)))
+        ends = running(lengths, lambda a, b: a + b)
+        spans = F.zip_with(
+            parts, ends, lambda p, end: F.struct((end - p["found"]).alias("start"), end.alias("end"), p["value"].alias("value"))
+        )
+        return F.filter(spans, lambda s: F.length(s["value"]) >= least)  # the text after the last match has no value
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("out"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, begin, step, lambda state: state["out"])).otherwise(none)
+    return F.when(text.rlike(pattern), bound(parts, placed)).otherwise(none)
 
 
 def random_stretches(run: Column, limit: Column) -> Column:
@@ -174,8 +199,22 @@ def with_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     marked = F.concat(*[spans(k, F.col("found")[k]) for k in range(len(PATTERNS))])
     random = F.flatten(F.transform(F.filter("runs", lambda run: ~run["value"].rlike(DIGEST)), in_run))
     split = scanned.select("row", marked.alias("marked"), random.alias("random"))
-    new = F.filter("random", lambda r: ~F.exists("marked", lambda m: (m["start"] < r["end"]) & (r["start"] < m["end"])))
-    return split.select("row", F.array_sort(F.concat("marked", new)).alias("secrets"))
+    return split.select("row", bound(F.array_sort(F.concat("marked", "random")), without_touching).alias("secrets"))
+
+
+def without_touching(spans: Column) -> Column:
+    """Sorted spans without the random stretches that overlap a pattern's match.
+
+    Of the matches that begin before a stretch the one that reaches furthest
+    decides, of those that begin after it the next one.
+    """
+    of_pattern = lambda s: s["kind"] < len(PATTERNS)
+    reach = running(F.transform(spans, lambda s: F.when(of_pattern(s), s["end"]).otherwise(0)), F.greatest)
+    starts = F.transform(F.reverse(spans), lambda s: F.when(of_pattern(s), s["start"]).otherwise(2**31 - 1))
+    following = F.reverse(running(starts, F.least))
+    near = F.arrays_zip(spans.alias("span"), reach.alias("reach"), following.alias("next"))
+    free = lambda n: (n["reach"] <= n["span"]["start"]) & (n["next"] >= n["span"]["end"])
+    return F.transform(F.filter(near, lambda n: of_pattern(n["span"]) | free(n)), lambda n: n["span"])
 
 
 def listed(spans: Column) -> Column:
@@ -204,18 +243,34 @@ def masked_documents(docs: DataFrame) -> DataFrame:
     """The documents with ``MASK`` in place of every secret and all else as it
     was; a column ``n_chars`` follows the new text. Overlapping spans share a mask."""
 
-    def step(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        kept = F.substring(F.col("row.text"), state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(apart, F.concat(state["parts"], F.array(kept, F.lit(MASK)))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+    text = F.col("row.text").cast("string")
+    blocks = F.regexp_extract_all(text, F.lit("(?s).{1,%d}" % BLOCK_CHARS), F.lit(0))
 
-    def finish(state: Column) -> Column:
-        rest = F.substring(F.col("row.text"), state["at"] + 1, F.length("row.text"))
-        return F.array_join(F.concat(state["parts"], F.array(rest)), "")
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        """Text from start to end, from the blocks that hold it."""
+        first = F.floor(start / BLOCK_CHARS).cast("int")
+        count = F.greatest(F.ceil(end / BLOCK_CHARS).cast("int") - first, F.lit(0))
+
+        def cut(block: Column, at: Column) -> Column:
+            begin = (first + at) * BLOCK_CHARS
+            skipped = F.greatest(start - begin, F.lit(0))
+            return F.substring(block, skipped + 1, end - begin - skipped)
+
+        return F.array_join(F.transform(F.slice(blocks, first + 1, count), cut), "")
+
+    def parts(state: Column) -> Column:
+        spans, blocks = state["spans"], state["blocks"]
+        reach = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        gaps = F.zip_with(
+            F.concat(F.array(F.lit(0)), reach),
+            F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text))),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+        apart = F.filter(gaps, lambda gap: gap["start"] <= gap["end"])
+        return F.transform(apart, lambda gap: between(blocks, gap["start"], gap["end"]))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", begin, step, finish)).otherwise(F.col("row.text"))
+    pieces = bound(F.struct(F.col("secrets").alias("spans"), blocks.alias("blocks")), parts)
+    masked = F.when(F.size("secrets") > 0, F.array_join(pieces, MASK)).otherwise(F.col("row.text"))
     out = with_secrets(docs).select("row", masked.alias("masked"))
     new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
     return out.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
