@@ -9,6 +9,7 @@ from weathervane.llm.components import connected_components
 from weathervane.llm.set_join import (
     Segments,
     near_duplicates,
+    pairs_by_rare_shingles,
     one_per_component,
     parity_maps,
     possible_pairs,
@@ -117,3 +118,34 @@ def test_a_row_given_twice_stays_once(documents):
     text = "one row of the table that was given two times over"
     docs = documents([(1, text), (1, text), (2, text), (None, "no id"), (None, "no id"), (3, "")])
     assert sorted((r.doc_id or 0) for r in one_per_component(docs).collect()) == [0, 0, 1, 3]
+
+
+def test_rare_shingles_keep_every_link_and_part_texts_of_one_template(documents):
+    rng = random.Random(13)
+    template = prose(40, rng)
+    texts = [" ".join(template + prose(12, rng)) for _ in range(300)]
+    for n in (6, 45, 90, 200, 400):
+        base = prose(n, rng)
+        for edits in (0, 0, 0, 1, n // 90, n // 80, n // 60, n // 25):
+            copy = list(base)
+            for _ in range(edits):
+                copy[rng.randrange(n)] = str(rng.random())
+            texts.append(" ".join(copy[: rng.choice([n, n - 1, n * 8 // 10])]))
+    docs = documents(texts)
+    members = docs.select("doc_id", F.col("doc_id").alias("component"))
+    found = {tuple(r) for r in pairs_by_rare_shingles(members, docs.select("doc_id", "text"), 75).collect()}
+    sets = [shingles(t) for t in texts]
+    linked = {(i, j) for j, y in enumerate(sets) for i, x in enumerate(sets[:j]) if 100 * len(x & y) >= 75 * len(x | y)}
+    assert len(linked) > 40 and linked <= found
+    assert not any(b < 300 for _, b in found)
+    joined = members.withColumn("component", F.when(F.col("doc_id") < 310, 0).otherwise(F.col("doc_id")))
+    apart = {(a, b) for a, b in linked if b >= 310}
+    assert apart <= {tuple(r) for r in pairs_by_rare_shingles(joined, docs.select("doc_id", "text"), 75).collect()}
+
+
+def test_many_texts_of_one_template_with_links_among_them(documents):
+    rng = random.Random(14)
+    template = prose(40, rng)
+    texts = [" ".join(template + prose(12, rng)) for _ in range(250)]
+    texts += [t + " end" for t in texts[::10]] + [" ".join(template)]
+    assert sorted(map(tuple, near_duplicates(documents(texts)).collect())) == by_hand(list(enumerate(texts)))

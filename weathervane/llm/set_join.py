@@ -16,7 +16,8 @@ Linked sets differ in few shingles, so most segments agree:
 
 Candidates are verified on their full sets. In a group of sets with a common
 signature each member is first compared with a leader only. Other pairs are
-compared where that has not connected them. Texts are fetched only for pairs that
+compared where that has not connected them, in large groups only if they share one
+of their rarest shingles, as linked sets do. Texts are fetched only for pairs that
 parity maps of both sets, as wide as the sets are large, do not rule out. No link that joins two
 components is missed, and a group of copies costs time in proportion to its size.
 """
@@ -41,6 +42,8 @@ SIMILARITY_PERCENT = 75
 FREQUENT_SHARE = 0.002
 FREQUENT_SLICE_BYTES = 4 << 20
 MAP_LONGS = 16
+#: Groups of up to so many documents are compared pair by pair, larger ones by their rare shingles.
+SMALL_GROUP = 64
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -240,7 +243,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     joined = connected_components(links)
 
     split = stored(split_groups(groups, joined), "split-groups")
-    open_pairs = stored(unconnected_pairs(split, maps, percent).exceptAll(tried), "open-pairs")
+    small = unconnected_pairs(split.where(F.col("members") <= SMALL_GROUP), maps, percent)
+    large = split.where(F.col("members") > SMALL_GROUP).select("doc_id", "component").distinct()
+    both = small.union(pairs_by_rare_shingles(stored(large, "large-groups"), named, percent)).distinct()
+    open_pairs = stored(both.exceptAll(tried), "open-pairs")
     likely = stored(possible_pairs(open_pairs, maps, percent), "likely-pairs")
     more = stored(linked_pairs(likely, named, percent), "open-links")
     joined = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
@@ -250,12 +256,15 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
 
 def split_groups(groups: DataFrame, joined: DataFrame) -> DataFrame:
-    """The groups whose documents lie in several components: (group, doc_id, component)."""
+    """The groups whose documents lie in several components: (group, doc_id,
+    component, members), members being the size of the group."""
     placed = groups.join(joined, groups["doc_id"] == joined["node"], "left").select(
         "group", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    ends = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(ends.where("low < high").select("group"), "group", "left_semi")
+    ends = placed.groupBy("group").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
+    )
+    return placed.join(ends.where("low < high").select("group", "members"), "group")
 
 
 def parity_maps(groups: DataFrame, docs: DataFrame) -> DataFrame:
@@ -307,7 +316,7 @@ def possible_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame
 def unconnected_pairs(split: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs (a, b), a < b, of a group that lie in different components
     and may still link by their sizes and the maps of fixed width."""
-    left = split.join(maps.drop("wide").distinct(), "doc_id")
+    left = split.drop("members").join(maps.drop("wide").distinct(), "doc_id")
     right = left.select("group", *[F.col(c).alias(f"other_{c}") for c in left.columns if c != "group"])
     bits = [F.bit_count(F.col(f"map{i}").bitwiseXOR(F.col(f"other_map{i}"))) for i in range(MAP_LONGS)]
     may_link = sum(bits[1:], bits[0]) * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
@@ -316,6 +325,54 @@ def unconnected_pairs(split: DataFrame, maps: DataFrame, percent: int) -> DataFr
     return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
+def pairs_by_rare_shingles(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b), a < b, of ``members`` (doc_id, component) that lie
+    in different components and may link, without comparing all members.
+
+    Order the shingles of each set from rare to frequent. Two linked sets share so
+    many that the first common one lies among the first few of both, and among
+    fewer still of the smaller set. Texts that share a long template and little
+    else hold only shingles of their own there, so they never meet.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            sets = shingle_sets(part.column("text"))
+            sizes = np.array([len(s) for s in sets], np.int64)
+            keys = np.array([np.sum(mix(s)) for s in sets], U64).view(np.int64)
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            shingles = np.concatenate([np.zeros(0, U64), *sets]).view(np.int64)
+            columns = [part.column("doc_id").take(pa.array(owner)), *map(pa.array, (keys[owner], sizes[owner], shingles))]
+            yield pa.record_batch(columns, ["doc_id", "set_key", "size", "shingle"])
+
+    texts = docs.join(members.select("doc_id"), "doc_id", "left_semi")
+    rows = stored(texts.mapInArrow(run, "doc_id long, set_key long, size long, shingle long"), "member-shingles")
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    one_set = Window.partitionBy("doc_id", "set_key")
+    # Shingles that no other set has come first and need no row.
+    place = F.col("size") - F.count("*").over(one_set) + F.row_number().over(one_set.orderBy("sets", "shingle"))
+    size = F.col("size")
+    reach = lambda least: size - F.ceil(least) + 1
+    ranked = rows.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= reach(size * percent / 100))
+    early = F.col("place") <= reach(size * (2 * percent) / (100 + percent))
+    ranked = ranked.select("shingle", "doc_id", "size", early.alias("early")).join(members, "doc_id")
+    ranked = stored(ranked, "rare-shingles")
+
+    # Of the pairs to compare, one side at least lies outside the largest component that has the shingle.
+    parts = ranked.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = F.max_by("component", F.struct("n", "component")).alias("largest")
+    known = ranked.join(parts.groupBy("shingle").agg(largest, F.count("*").alias("parts")).where("parts > 1"), "shingle")
+    known = stored(known.withColumn("inside", F.col("component") == F.col("largest")).drop("largest", "parts"), "open-shingles")
+
+    def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        other = larger.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "component")])
+        sizes = (F.col("size") <= F.col("other_size")) & (F.col("size") * 100 >= F.col("other_size") * percent)
+        found = smaller.where("early").join(other, "shingle").where(sizes & (F.col("component") != F.col("other_component")))
+        return found.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+
+    return meet(known.where("not inside"), known).union(meet(known.where("inside"), known.where("not inside"))).distinct()
+
+
 def one_per_component(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The documents without near duplicates: of each component the smallest id
     stays, with all its columns. Texts without words and rows without an id stay;
