@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weathervane.llm.tables import discard, read_table, stored, stored_at
+from weathervane.llm.tables import read_table, removable, stored
 
 CLUSTERS = 8
 ROUNDS = 10
@@ -195,14 +195,14 @@ def clustered_vectors(
     if not chosen:
         columns = "vec_id long, cluster int, distance long, cluster_inertia long, inertia long, centroid_sha256 string"
         return spark.createDataFrame([], columns)
-    blocks, path = stored_at(coded.mapInArrow(_first_blocks(centroids), BLOCKS), "cluster-blocks")
+    blocks, remove = removable(coded.mapInArrow(_first_blocks(centroids), BLOCKS), "cluster-blocks")
     for _ in range(rounds):
         target = moved(centroids, blocks)
-        blocks, last = stored_at(blocks.mapInArrow(_next_blocks(centroids, target), BLOCKS), "cluster-blocks")
-        discard(spark, path)
-        centroids, path = target, last
+        blocks, remove_next = removable(blocks.mapInArrow(_next_blocks(centroids, target), BLOCKS), "cluster-blocks")
+        remove()
+        centroids, remove = target, remove_next
     members = stored(blocks.mapInArrow(_members(centroids), "vec_id long, cluster int, distance long"), "cluster-members")
-    discard(spark, path)
+    remove()
     inertia = dict(members.groupBy("cluster").agg(F.sum("distance")).collect())
     digest = lambda c: hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()
     facts = [(k, n, sum(inertia.values()), digest(centroids[k].tolist())) for k, n in inertia.items()]

@@ -121,10 +121,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     A null or empty text has no passages. Rows that share an id count as one
     document, rows without an id are left out, and so are other columns.
     """
-    digest = Window.partitionBy("digest")
-    repeats = text_chunks(docs).select(
-        "*", F.min("doc_id").over(digest).alias("first"), F.max("doc_id").over(digest).alias("last")
-    ).where("first < last").withColumn("kept", F.col("first") == F.col("doc_id"))
+    chunks = text_chunks(docs)
+    ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
+    # Counted before the shuffle and stored, so that a chunk of very many documents is
+    # spread over tasks: it is looked up by a broadcast or by a join that splits skewed keys.
+    known = stored(chunks.groupBy("digest").agg(*ends).where("first < last").drop("last"), "repeated-chunks")
+    repeats = chunks.join(known, "digest").withColumn("kept", F.col("first") == F.col("doc_id"))
     neighbours = lambda *keys: F.col("place") - F.dense_rank().over(Window.partitionBy(*keys).orderBy("place"))
     runs = repeats.withColumn("run", neighbours("doc_id")).withColumn("stretch", neighbours("doc_id", "kept"))
     stretches = runs.groupBy("doc_id", "run", "kept", "stretch").agg(

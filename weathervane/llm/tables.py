@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,17 @@ from weathervane.sources.workspace import new_run_dir
 BROADCAST_ROWS = 1_000_000
 
 
-def stored_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """As :func:`stored`, with the folder that was written."""
+def removable(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """As :func:`stored`, with a function that removes the written table again."""
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), path
+
+    def remove() -> None:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,13 +31,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The written table cuts the lineage: a lost executor costs a re-read, not a
     recomputation, and several consumers share one computation.
     """
-    return stored_at(df, name)[0]
-
-
-def discard(spark: SparkSession, path: str) -> None:
-    """Removes a table of :func:`stored_at` that its own job needs no longer."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
+    return removable(df, name)[0]
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
