@@ -86,6 +86,13 @@ class Segments:
                 out.append(self._emitted(shingles, band - 1, most_differences(size + low - 1, self.percent) + 1))
         return np.concatenate(out)
 
+    def _rare(self, shingles: np.ndarray) -> np.ndarray:
+        """Which shingles are not frequent; looked up, since sorting all frequent ones for each set takes longer."""
+        if not len(self.frequent):
+            return np.ones(len(shingles), bool)
+        place = np.searchsorted(self.frequent, shingles)
+        return self.frequent[np.minimum(place, len(self.frequent) - 1)] != shingles
+
     def _emitted(self, shingles: np.ndarray, band: int, budget: int) -> np.ndarray:
         end = self.first_size << (band + 1)
         # Enough segments to leave a choice among filled ones; large sets need less slack.
@@ -95,7 +102,7 @@ class Segments:
         filled, first, parts = np.unique(segment[order], return_index=True, return_counts=True)
         value = np.add.reduceat(mix(shingles)[order], first)
         signature = mix(value + mix(filled + (band + 1) * (1 << 40)))
-        rare = ~np.isin(shingles[order], self.frequent)
+        rare = self._rare(shingles)[order]
         common_only = np.add.reduceat(rare.astype(np.int64), first) == 0
         chosen = np.lexsort((signature, -parts, common_only))[:budget]
         if len(chosen) == budget:
