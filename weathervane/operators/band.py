@@ -14,6 +14,8 @@ has busy slots.
   its band with a sliding range window over the same keys. Reports that only
   need a minimum, maximum or a pair-weighted mean use it and never build the
   pairs, so their cost stays linear in the input however dense the alerts are.
+* :func:`near_slots` leaves out readings far from all alerts beforehand, for
+  reports about a short time.
 """
 
 from __future__ import annotations
@@ -79,6 +81,22 @@ def band_join(
     return joined.withColumnRenamed("_k", key).drop("_rk", "_slot", "_rslot", "_at", "_rt")
 
 
+def near_slots(
+    readings: DataFrame, alerts: DataFrame, band_seconds: int = BAND_SECONDS, key: str = "station_id"
+) -> DataFrame:
+    """The readings that share a slot with an alert of the same key, or lie in one next to it.
+
+    These are all that can lie within the band of an alert. Where the alerts are
+    few, a broadcast of their slots spares the others any shuffle. Readings with a
+    null key are left out.
+    """
+    width = band_seconds * _MICROS
+    slots = _with_neighbor_slots(alerts.where(F.col(key).isNotNull()), width)
+    slots = slots.select(F.col(key).alias("_k"), F.col("_slot").alias("_near")).distinct()
+    same = (F.col(key) == F.col("_k")) & (_slot(F.unix_micros("ts"), width) == F.col("_near"))
+    return readings.join(slots, same, "left_semi")
+
+
 def band_match_counts(
     readings: DataFrame,
     alerts: DataFrame,

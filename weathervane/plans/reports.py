@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from weathervane.functions.formatting import number_to_text, to_fahrenheit
 from weathervane.operators.aggregates import count_by, mean, mean_by, mean_of, reading_summary_by, temp_range_by
-from weathervane.operators.band import band_join, band_match_counts
+from weathervane.operators.band import band_join, band_match_counts, near_slots
 from weathervane.operators.decode import decode_alerts, decode_readings
 from weathervane.operators import filters
 from weathervane.operators.filters import RED, is_recent, is_type
@@ -378,6 +378,12 @@ def _inputs(spark: SparkSession, source_dir: str, on_error: str = "drop") -> tup
     return readings, alerts
 
 
+def _inputs_near(spark: SparkSession, source_dir: str, kind: Column) -> tuple[DataFrame, DataFrame]:
+    """The alerts of one kind, written once, and the readings that may lie near them."""
+    alerts = written(_alerts(spark, source_dir).where(kind), "alerts-of-interest")
+    return near_slots(_readings(spark, source_dir), alerts), alerts
+
+
 def _readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return decode_readings(read_topic(spark, source_dir, READINGS_TOPIC))
 
@@ -425,7 +431,7 @@ def recent_max_temp_by_location(
     spark: SparkSession, source_dir: str, as_of: str | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Report 8: greatest reading near a recent alert of any type, per location."""
-    readings, alerts = _inputs(spark, source_dir)
+    readings, alerts = _inputs_near(spark, source_dir, is_recent(as_of))
     return written(recent_max_by_location(readings, alerts, as_of), "recent-max-temp-by-location")
 
 
@@ -443,7 +449,7 @@ def recent_red_avg_temp_by_station(
     spark: SparkSession, source_dir: str, as_of: str | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Report 11: pair-weighted mean reading near recent red alerts, per station name."""
-    readings, alerts = _inputs(spark, source_dir)
+    readings, alerts = _inputs_near(spark, source_dir, is_type(RED) & is_recent(as_of))
     return written(recent_red_mean_by_station(readings, alerts, as_of), "recent-red-avg-temp-by-station")
 
 
