@@ -26,7 +26,7 @@ from weathervane.sources.records import (
     read_topic,
     table_path,
 )
-from weathervane.sources.workspace import new_run_dir
+from weathervane.sources.workspace import new_run_dir, unsorted_writes
 
 READING_COLUMNS = ["log_partition", "log_offset", "ts", "station_id", "station", "location", "temperature"]
 BLOCK_SECONDS = 3600
@@ -118,7 +118,8 @@ def reading_spikes(spark: SparkSession, source_dir: str, jump: float = 20.0) ->
     ``spike=true`` and the others under ``spike=false``, and returns the glitches."""
     out = new_run_dir(spark, "reading-spikes")
     marked = with_spikes(decode_readings(read_topic(spark, source_dir, READINGS_TOPIC)), jump)
-    marked.write.partitionBy("spike").parquet(out)
+    with unsorted_writes(spark):
+        marked.write.partitionBy("spike").parquet(out)
     return spark.read.schema(marked.schema).parquet(out).where("spike").select(*READING_COLUMNS)
 
 

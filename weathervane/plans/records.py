@@ -25,7 +25,7 @@ from weathervane.plans.sql import (
     with_ctes,
 )
 from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, STATION_FEED, read_topic
-from weathervane.sources.workspace import new_run_dir, written
+from weathervane.sources.workspace import new_run_dir, unsorted_writes, written
 from weathervane.streaming.ingest import classified_with_status, quarantine_table, typed_table
 
 KINDS = {READINGS_TOPIC: "readings", ALERTS_TOPIC: "alerts", STATION_FEED: "station_feed"}
@@ -80,7 +80,9 @@ def write_decoded_topic(spark: SparkSession, source_dir: str, topic: str, out_di
     write, read back with :func:`weathervane.streaming.ingest.typed_table` and
     :func:`~weathervane.streaming.ingest.quarantine_table` (the same layout the
     continuous decoder keeps)."""
-    classified_with_status(read_topic(spark, source_dir, topic), KINDS[topic]).write.partitionBy("status").parquet(out_dir)
+    rows = classified_with_status(read_topic(spark, source_dir, topic), KINDS[topic])
+    with unsorted_writes(spark):
+        rows.write.partitionBy("status").parquet(out_dir)
 
 
 def validation_summary(classified: dict[str, DataFrame], on_error: str = "drop") -> DataFrame:

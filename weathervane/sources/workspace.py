@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,10 +40,52 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _place(spark: SparkSession, path: str):
+    """A path and its file system."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Makes sure that a folder exists, so that a stream can start to read it empty."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(place)
+    place, files = _place(spark, path)
+    files.mkdirs(place)
+
+
+def write_once(rows: DataFrame, path: str) -> None:
+    """Writes a table that readers of the folder above see as a whole or not at all; one
+    that is there already stays as it is.
+
+    It is written beside its place, under a name that readers skip, and then renamed.
+    """
+    spark = rows.sparkSession
+    place, files = _place(spark, path)
+    if files.exists(place):
+        return
+    beside = f"{path.rsplit('/', 1)[0]}/_{uuid.uuid4().hex}"
+    rows.write.parquet(beside)
+    if not files.rename(_place(spark, beside)[0], place):
+        raise OSError(f"could not rename {beside} to {path}")
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Gives a session setting another value for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def unsorted_writes(spark: SparkSession):
+    """While this holds, a write into a few partition folders keeps a file open for each,
+    so that no task has to sort its rows by folder and hold them for that."""
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "16")
 
 
 def written(result: DataFrame, name: str) -> DataFrame:
