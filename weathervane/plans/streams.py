@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from weathervane.plans.reports import ALL_REPORT_ROWS_QUERY, DEFAULT_AS_OF, REPORT_NAMES, REPORTS
 from weathervane.plans.sql import BAND_PAIRS, CLASSIFIED_ALERTS, CLASSIFIED_READINGS, with_ctes
 from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, STATION_FEED, stream_topic
-from weathervane.sources.workspace import new_run_dir
+from weathervane.sources.workspace import new_run_dir, unsorted_writes
 from weathervane.streaming.fanout import fanout_table, start_fanout_streams
 from weathervane.streaming.ingest import start_ingest, typed_table
-from weathervane.streaming.reports import last_records, pairs_schema
+from weathervane.streaming.matches import pairs_schema
+from weathervane.streaming.reports import last_records
 from weathervane.streaming.runner import (
     ALL_REPORTS,
     open_deployment,
@@ -55,6 +56,7 @@ def _run(spark: SparkSession, source_dir: str, name: str, reports: tuple[int, ..
         as_of,
         reports,
         ingest_partitions=_cores(spark),
+        keep_pairs=False,
     )
     return deployment.results.latest(spark)
 
@@ -128,6 +130,7 @@ def report_updates_publish_stream(
         deployment,
         as_of,
         ingest_partitions=_cores(spark),
+        keep_pairs=False,
     )
     return last_records(spark, deployment.results, deployment.run)
 
@@ -146,7 +149,7 @@ def reports_replay(spark: SparkSession, source_dir: str, as_of: str | None = DEF
 
 
 def alert_reading_pairs_stream(spark: SparkSession, source_dir: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
-    """The pairs table the streaming band join appends."""
+    """The pairs table that the streams append to."""
     deployment = open_deployment(spark, new_run_dir(spark, "stream-pairs"))
     run_report_streams(
         spark,
@@ -158,15 +161,14 @@ def alert_reading_pairs_stream(spark: SparkSession, source_dir: str, as_of: str
         ingest_partitions=_cores(spark),
         keep_pairs=True,
     )
-    return spark.read.schema(pairs_schema(spark)).parquet(deployment.pairs)
+    return spark.read.schema(pairs_schema(spark)).option("recursiveFileLookup", True).parquet(deployment.pairs)
 
 
 def _ingest(spark: SparkSession, source_dir: str, topic: str, kind: str) -> DataFrame:
     root = new_run_dir(spark, f"stream-ingest-{kind}")
-    q = start_ingest(
-        stream_topic(spark, source_dir, topic), kind, f"{root}/table", f"{root}/checkpoint", partitions=_cores(spark)
-    )
-    q.awaitTermination()
+    raw = stream_topic(spark, source_dir, topic)
+    with unsorted_writes(spark):
+        start_ingest(raw, kind, f"{root}/table", f"{root}/checkpoint", partitions=_cores(spark)).awaitTermination()
     return typed_table(spark, f"{root}/table", kind)
 
 

@@ -30,6 +30,9 @@ def _fields(report: int) -> list[Column]:
         return [to_fahrenheit(t) for t in seeded]
     if report == 8:
         return [high]
+    if report == 11:  # a sum of temperatures and one of pairs, which bear the same name
+        total = F.col("value").cast("struct<total: double, n: long, low: double, high: double>")
+        return [mean(total["total"] / total["n"], total["low"], total["high"])]
     return [low] if report in (7, 9) else [mean(F.col("value.sum") / F.col("value.count"), low, high)]
 
 
