@@ -22,9 +22,12 @@ from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, read_recor
 RECORD_ORDER = ["ts", "log_partition", "log_offset"]
 
 
-def station_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """After each reading: its station's running count, seeded range and mean."""
-    t = readings.select("log_partition", "log_offset", "ts", "station", "temperature")
+def station_running_stats_of(
+    readings: DataFrame, chunk_seconds: int = CHUNK_SECONDS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """After each reading: its station's running count, seeded range and mean.
+    ``keep`` names further columns of the readings to return."""
+    t = readings.select(*dict.fromkeys([*RECORD_ORDER, *keep, "station", "temperature"]))
     out = running_aggregates(
         t,
         group=["station"],
@@ -40,6 +43,7 @@ def station_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SEC
     return out.select(
         "log_partition",
         "log_offset",
+        *keep,
         "station",
         "running_count",
         F.least(F.col("_lo"), F.lit(MIN_SEED)).alias("running_min_temp"),
@@ -48,9 +52,12 @@ def station_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SEC
     )
 
 
-def location_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """After each reading: its location's running count and seeded Fahrenheit range."""
-    t = readings.select("log_partition", "log_offset", "ts", "location", "temperature")
+def location_running_stats_of(
+    readings: DataFrame, chunk_seconds: int = CHUNK_SECONDS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """After each reading: its location's running count and seeded Fahrenheit range.
+    ``keep`` names further columns of the readings to return."""
+    t = readings.select(*dict.fromkeys([*RECORD_ORDER, *keep, "location", "temperature"]))
     out = running_aggregates(
         t,
         group=["location"],
@@ -65,6 +72,7 @@ def location_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SE
     return out.select(
         "log_partition",
         "log_offset",
+        *keep,
         "location",
         "running_count",
         to_fahrenheit(F.least(F.col("_lo"), F.lit(MIN_SEED))).alias("running_min_temp_f"),
@@ -72,9 +80,12 @@ def location_running_stats_of(readings: DataFrame, chunk_seconds: int = CHUNK_SE
     )
 
 
-def alert_running_counts_of(alerts: DataFrame, key: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """After each alert: the running alert count of its station name or type."""
-    t = alerts.select("log_partition", "log_offset", "ts", key)
+def alert_running_counts_of(
+    alerts: DataFrame, key: str, chunk_seconds: int = CHUNK_SECONDS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """After each alert: the running alert count of its station name or type.
+    ``keep`` names further columns of the alerts to return."""
+    t = alerts.select(*dict.fromkeys([*RECORD_ORDER, *keep, key]))
     out = running_aggregates(
         t,
         group=[key],
@@ -82,7 +93,7 @@ def alert_running_counts_of(alerts: DataFrame, key: str, chunk_seconds: int = CH
         chunk=time_chunk("ts", chunk_seconds),
         aggs={"running_count": Running("count")},
     )
-    return out.select("log_partition", "log_offset", key, "running_count")
+    return out.select("log_partition", "log_offset", *keep, key, "running_count")
 
 
 def station_running_stats(spark: SparkSession, source_dir: str) -> DataFrame:

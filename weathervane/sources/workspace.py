@@ -64,8 +64,14 @@ def write_once(rows: DataFrame, path: str) -> None:
         return
     beside = f"{path.rsplit('/', 1)[0]}/_{uuid.uuid4().hex}"
     rows.write.parquet(beside)
-    if not files.rename(_place(spark, beside)[0], place):
-        raise OSError(f"could not rename {beside} to {path}")
+    move_folder(spark, beside, path)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a folder that this run has written; its files appear at the new place at once."""
+    place, files = _place(spark, source)
+    if not files.rename(place, _place(spark, target)[0]):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 @contextmanager
