@@ -39,3 +39,11 @@ def test_clean_topics_hold_each_record_once(spark):
     assert sorted((r.log_offset, r.deliveries) for r in once.collect()) == [(0, 2), (2, 2), (4, 1)]
     again = network.distinct_records(once.drop("deliveries"))
     assert again.drop("deliveries").exceptAll(once.drop("deliveries")).isEmpty()
+
+
+def test_spikes_decode_each_reading_once(spark, scratch, monkeypatch):
+    raw(spark, [("7", '{"station":"a","location":"b","temperature":"1"}', 0)]).write.parquet(f"{scratch}/standard_weather.parquet")
+    compared, judge = [], network.with_spikes
+    monkeypatch.setattr(network, "with_spikes", lambda readings, jump: compared.append(readings) or judge(readings, jump))
+    assert network.reading_spikes(spark, scratch).count() == 0
+    assert "parseJson" not in compared[0]._jdf.queryExecution().optimizedPlan().toString()

@@ -26,7 +26,7 @@ from weathervane.sources.records import (
     read_topic,
     table_path,
 )
-from weathervane.sources.workspace import new_run_dir, unsorted_writes
+from weathervane.sources.workspace import new_run_dir, unsorted_writes, written
 
 READING_COLUMNS = ["log_partition", "log_offset", "ts", "station_id", "station", "location", "temperature"]
 BLOCK_SECONDS = 3600
@@ -117,7 +117,9 @@ def reading_spikes(spark: SparkSession, source_dir: str, jump: float = 20.0) ->
     """Writes the valid readings to a new folder, sensor glitches under
     ``spike=true`` and the others under ``spike=false``, and returns the glitches."""
     out = new_run_dir(spark, "reading-spikes")
-    marked = with_spikes(decode_readings(read_topic(spark, source_dir, READINGS_TOPIC)), jump)
+    # Readings are compared with their neighbours in several passes, but decoded once.
+    readings = written(decode_readings(read_topic(spark, source_dir, READINGS_TOPIC)), "reading-spikes-typed")
+    marked = with_spikes(readings, jump)
     with unsorted_writes(spark):
         marked.write.partitionBy("spike").parquet(out)
     return spark.read.schema(marked.schema).parquet(out).where("spike").select(*READING_COLUMNS)
