@@ -26,7 +26,7 @@ from weathervane.operators.decode import decode_alerts, decode_readings
 from weathervane.plans.reports import reading_band_statistics, report_rows_from_statistics
 from weathervane.schemas import ALERTS, READINGS
 from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC
-from weathervane.sources.workspace import make_folder
+from weathervane.sources.workspace import make_folder, unsorted_writes
 
 POSITIONS = "load long, topic string, log_partition int, last long"
 
@@ -66,7 +66,8 @@ class DailyReports:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").where(F.col("load").isin(loads))
 
     def _write(self, rows: DataFrame, name: str, load: int) -> None:
-        rows.write.partitionBy("day").parquet(f"{self.root}/{name}/load={load}")
+        with unsorted_writes(self.spark):
+            rows.write.partitionBy("day").parquet(f"{self.root}/{name}/load={load}")
 
     def add(self, raw_readings: DataFrame, raw_alerts: DataFrame) -> list[date]:
         """Counts the new records of both topics; returns the days that changed."""
