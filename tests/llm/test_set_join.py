@@ -149,3 +149,20 @@ def test_many_texts_of_one_template_with_links_among_them(documents):
     texts = [" ".join(template + prose(12, rng)) for _ in range(250)]
     texts += [t + " end" for t in texts[::10]] + [" ".join(template)]
     assert sorted(map(tuple, near_duplicates(documents(texts)).collect())) == by_hand(list(enumerate(texts)))
+
+
+def test_copies_with_too_many_edits_leave_few_pairs(documents):
+    rng = random.Random(15)
+    base = prose(150, rng)
+    texts = [" ".join(base)]
+    for _ in range(120):  # edits in four places spoil 20 of 146 shingles, in six places 30, too many for a link
+        copy = list(base)
+        for place in rng.sample(range(2, 28), rng.choice([4, 6])):
+            copy[place * 5] = str(rng.random())
+        texts.append(" ".join(copy))
+    docs = documents(texts)
+    members = docs.select("doc_id", F.col("doc_id").alias("component"))
+    found = {tuple(r) for r in pairs_by_rare_shingles(members, docs.select("doc_id", "text"), 75).collect()}
+    sets = [shingles(t) for t in texts]
+    linked = {(i, j) for j, y in enumerate(sets) for i, x in enumerate(sets[:j]) if 100 * len(x & y) >= 75 * len(x | y)}
+    assert linked and linked <= found and len(found) <= len(linked) + len(texts)

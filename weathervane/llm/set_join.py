@@ -252,7 +252,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     split = stored(split_groups(groups, joined), "split-groups")
     small = unconnected_pairs(split.where(F.col("members") <= SMALL_GROUP), maps, percent)
     large = split.where(F.col("members") > SMALL_GROUP).select("doc_id", "component").distinct()
-    both = small.union(pairs_by_rare_shingles(stored(large, "large-groups"), named, percent)).distinct()
+    both = small.union(pairs_by_rare_shingles(stored(large, "large-groups"), named, percent, maps)).distinct()
     open_pairs = stored(both.exceptAll(tried), "open-pairs")
     likely = stored(possible_pairs(open_pairs, maps, percent), "likely-pairs")
     more = stored(linked_pairs(likely, named, percent), "open-links")
@@ -320,19 +320,24 @@ def possible_pairs(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame
     return with_both(pairs, maps, "size", "wide").where(sizes & few).select("a", "b").distinct()
 
 
+def alike_maps(percent: int) -> Column:
+    """Whether two sets may link by their maps of fixed width; the columns of the second start with ``other_``."""
+    bits = [F.bit_count(F.col(f"map{i}").bitwiseXOR(F.col(f"other_map{i}"))) for i in range(MAP_LONGS)]
+    return sum(bits[1:], bits[0]) * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
+
+
 def unconnected_pairs(split: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs (a, b), a < b, of a group that lie in different components
     and may still link by their sizes and the maps of fixed width."""
     left = split.drop("members").join(maps.drop("wide").distinct(), "doc_id")
     right = left.select("group", *[F.col(c).alias(f"other_{c}") for c in left.columns if c != "group"])
-    bits = [F.bit_count(F.col(f"map{i}").bitwiseXOR(F.col(f"other_map{i}"))) for i in range(MAP_LONGS)]
-    may_link = sum(bits[1:], bits[0]) * (100 + percent) <= (F.col("size") + F.col("other_size")) * (100 - percent)
     sizes = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-    pairs = left.join(right, "group").where((F.col("component") < F.col("other_component")) & sizes & may_link)
+    open_pair = F.col("component") < F.col("other_component")
+    pairs = left.join(right, "group").where(open_pair & sizes & alike_maps(percent))
     return pairs.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
-def pairs_by_rare_shingles(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def pairs_by_rare_shingles(members: DataFrame, docs: DataFrame, percent: int, maps: DataFrame | None = None) -> DataFrame:
     """The distinct pairs (a, b), a < b, of ``members`` (doc_id, component) that lie
     in different components and may link, without comparing all members.
 
@@ -340,7 +345,13 @@ def pairs_by_rare_shingles(members: DataFrame, docs: DataFrame, percent: int) ->
     many that the first common one lies among the first few of both, and among
     fewer still of the smaller set. Texts that share a long template and little
     else hold only shingles of their own there, so they never meet.
+
+    Whatever comes before the first common shingle is not shared. So two sets meet
+    only where enough is left after it in both, and pairs that the parity ``maps`` of
+    the members rule out are dropped as they meet. Copies of one text with too many
+    edits to link thus leave no pairs behind, however many there are.
     """
+    maps = stored(parity_maps(members, docs), "member-maps") if maps is None else maps
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -361,20 +372,27 @@ def pairs_by_rare_shingles(members: DataFrame, docs: DataFrame, percent: int) ->
     size = F.col("size")
     reach = lambda least: size - F.ceil(least) + 1
     ranked = rows.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= reach(size * percent / 100))
-    early = F.col("place") <= reach(size * (2 * percent) / (100 + percent))
-    ranked = ranked.select("shingle", "doc_id", "size", early.alias("early")).join(members, "doc_id")
-    ranked = stored(ranked, "rare-shingles")
+    ranked = stored(ranked.select("shingle", "doc_id", "size", "place").join(members, "doc_id"), "rare-shingles")
+
+    def enough_left(size: str, place: str, other_size: str) -> Column:
+        """Whether a set whose first shared shingle is at ``place`` can share enough with one of the other size."""
+        return (F.col(size) - F.col(place) + 1) * (100 + percent) >= (F.col(size) + F.col(other_size)) * percent
 
     # Of the pairs to compare, one side at least lies outside the largest component that has the shingle.
-    parts = ranked.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    parts = ranked.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("least"))
     largest = F.max_by("component", F.struct("n", "component")).alias("largest")
-    known = ranked.join(parts.groupBy("shingle").agg(largest, F.count("*").alias("parts")).where("parts > 1"), "shingle")
-    known = stored(known.withColumn("inside", F.col("component") == F.col("largest")).drop("largest", "parts"), "open-shingles")
+    parts = parts.groupBy("shingle").agg(largest, F.count("*").alias("parts"), F.min("least").alias("least"))
+    known = ranked.join(parts.where("parts > 1"), "shingle").where(enough_left("size", "place", "least"))
+    known = known.withColumn("inside", F.col("component") == F.col("largest")).drop("largest", "parts", "least")
+    known = stored(known.join(maps.drop("wide").distinct(), ["doc_id", "size"]), "open-shingles")
 
     def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        other = larger.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "component")])
+        other = larger.select("shingle", *[F.col(c).alias(f"other_{c}") for c in larger.columns if c != "shingle"])
         sizes = (F.col("size") <= F.col("other_size")) & (F.col("size") * 100 >= F.col("other_size") * percent)
-        found = smaller.where("early").join(other, "shingle").where(sizes & (F.col("component") != F.col("other_component")))
+        left = enough_left("size", "place", "other_size") & enough_left("other_size", "other_place", "size")
+        apart = F.col("component") != F.col("other_component")
+        found = smaller.where(enough_left("size", "place", "size")).join(other, "shingle")
+        found = found.where(sizes & left & apart & alike_maps(percent))
         return found.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
 
     return meet(known.where("not inside"), known).union(meet(known.where("inside"), known.where("not inside"))).distinct()
