@@ -47,3 +47,9 @@ def test_spikes_decode_each_reading_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(network, "with_spikes", lambda readings, jump: compared.append(readings) or judge(readings, jump))
     assert network.reading_spikes(spark, scratch).count() == 0
     assert "parseJson" not in compared[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_records_are_not_sorted_before_they_are_dealt_out(spark):
+    once = network.distinct_records(raw(spark, [("1", "x", 0), ("1", "x", 0)]))
+    below = once._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert len(below) == 2 and "Sort" in below[0] and "Sort" not in below[1]

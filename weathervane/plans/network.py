@@ -40,10 +40,13 @@ def time_block(seconds: int = BLOCK_SECONDS) -> Column:
 def distinct_records(records: DataFrame) -> DataFrame:
     """Each record once, at its first log position, with its number of deliveries.
 
-    Deliveries of one record agree in key, value and time, nulls included.
+    Deliveries of one record agree in key, value and time, nulls included. Few records
+    come twice, so they are dealt out as they are. To count them where they are read
+    would sort a whole input split in each task and hardly leave fewer.
     """
     first = F.min(F.struct("log_partition", "log_offset")).alias("first")
-    once = records.groupBy("key", "value", "ts").agg(first, F.count("*").alias("deliveries"))
+    record = ["key", "value", "ts"]
+    once = records.repartition(*record).groupBy(*record).agg(first, F.count("*").alias("deliveries"))
     return once.select("first.*", "key", "value", "ts", "deliveries")
 
 
