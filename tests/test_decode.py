@@ -153,3 +153,17 @@ def test_alert_date_ends_with_its_text(spark):
 
     dates = spark.createDataFrame([("2026-03-05T12:00",), ("2026-03-05T12:00\n",)], "d string")
     assert [r[0] for r in dates.select(is_iso_local_date_time(F.col("d"))).collect()] == [True, False]
+
+
+def test_each_step_of_a_temperature_is_taken_once(spark):
+    plan = classify_readings(raw(spark, []))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.temperature, StringType") == 1
+    assert plan.count("as double)") == 1
+
+
+def test_braces_within_and_behind_an_object(spark):
+    # Made-up records with closing braces in a text, in a nested object and behind the end.
+    good = ['{"station":"a}","location":"x","temperature":"1.0"}', '{"station":"a","location":"x","temperature":1,"at":{}} ']
+    rows = [("1", v, i) for i, v in enumerate([*good, good[0] + "}", '{"station":"a}'])]
+    assert [r.station for r in decode_readings(raw(spark, rows)).orderBy("log_offset").collect()] == ["a}", "a"]
+    assert [r.reason for r in bad_readings(raw(spark, rows)).collect()] == ["malformed_json"] * 2

@@ -18,10 +18,17 @@ _INTEGRAL_AND_FLOAT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "D
 def parse_json_value(value: Column) -> Column:
     """Variant of a JSON text, or null when the text is null or not one valid JSON value.
 
-    The parser ignores what follows the first value. The text is parsed as the first
-    element of an array that its own hash closes, which no text holds, so one with
-    anything behind its value fails.
+    The parser ignores what follows the first value. An object whose only closing brace
+    ends the text has nothing behind it. Any other text is parsed as the first element of
+    an array that its own hash closes, which no text holds, so one with anything behind
+    its value fails.
     """
+    others = F.replace(value, F.lit("}"), F.lit(""))
+    flat = value.startswith("{") & value.endswith("}") & (F.octet_length(others) == F.octet_length(value) - 1)
+    return F.when(flat, F.try_parse_json(value)).otherwise(_parse_with_end(value))
+
+
+def _parse_with_end(value: Column) -> Column:
     end = F.xxhash64(value)
     parsed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), end.cast("string"), F.lit("]")))
     alone = (F.try_variant_get(parsed, "$[1]", "long") == end) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
@@ -34,7 +41,7 @@ def is_json_object_text(value: Column) -> Column:
     Combined with a successful parse this tells an object from an array,
     string or number at the top level, without rendering the whole variant.
     """
-    return value.rlike(r"^[ \t\r\n]*\{")
+    return value.startswith("{") | value.rlike(r"^[ \t\r\n]*\{")
 
 
 def json_field(variant: Column, path: str) -> Column:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign and fraction, once commas became dots;
+# A decimal number with optional sign and fraction, after a comma or dot;
 # blanks around it are allowed.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)\s*$"
 
 # ISO local date-time: yyyy-MM-ddTHH:mm, optionally :ss and 1 to 9 fraction
 # digits. No zone, no space for the T.
@@ -18,16 +18,21 @@ def normalize_decimal_text(text: Column) -> Column:
 
 
 def is_decimal_text(text: Column) -> Column:
-    return F.coalesce(normalize_decimal_text(text).rlike(DECIMAL_TEXT), F.lit(False))
+    return F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
+
+
+def decimal_number(text: Column) -> Column:
+    """Double from decimal text, infinite if there are too many digits; null for other
+    text. The pattern check admits blanks only around the number, and the cast to double
+    ignores them."""
+    return F.when(text.rlike(DECIMAL_TEXT), normalize_decimal_text(text).try_cast("double"))
 
 
 def parse_temperature_text(text: Column) -> Column:
     """Double from temperature text with a decimal comma or dot; null if not a
-    finite decimal number. The pattern check admits blanks only around the
-    number, and the cast to double ignores them."""
-    norm = normalize_decimal_text(text)
-    value = norm.try_cast("double")
-    return F.when(norm.rlike(DECIMAL_TEXT) & is_finite(value), value)
+    finite decimal number."""
+    value = decimal_number(text)
+    return F.when(is_finite(value), value)
 
 
 def is_finite(x: Column) -> Column:
@@ -46,7 +51,7 @@ def parse_alert_date(text: Column) -> Column:
     not rounded.
     """
     with_seconds = F.when(F.length(text) == 16, F.concat(text, F.lit(":00"))).otherwise(text)
-    micros = F.regexp_replace(with_seconds, r"(\.[0-9]{6})[0-9]+$", "$1")
+    micros = F.substring(with_seconds, 1, len("2026-03-05T12:00:20.123456"))
     return F.when(is_iso_local_date_time(text), micros.try_cast("timestamp_ntz"))
 
 

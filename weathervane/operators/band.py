@@ -73,8 +73,8 @@ def band_join(
         *[F.col(c).alias(f"reading_{c}") for c in readings.columns if c != key],
     )
     cond = (
-        (F.col("_k") == F.col("_rk"))
-        & (F.col("_slot") == F.col("_rslot"))
+        (F.col("_slot") == F.col("_rslot"))
+        & (F.col("_k") == F.col("_rk"))
         & (F.abs(F.col("_at") - F.col("_rt")) <= F.lit(width))
     )
     joined = a.join(r, cond, "inner")
@@ -139,7 +139,8 @@ def band_match_counts(
     a = a.select(*a.columns, *[F.lit(None).cast(readings.schema[c].dataType).alias(c) for c in r_cols])
     both = r.unionByName(a)
     # Two growing frames cost one step a row each; a sliding one is summed anew for every row.
-    w = Window.partitionBy(key, "_slot").orderBy("_t")
+    # The slot comes first: a sort compares numbers faster than texts, and few rows share one.
+    w = Window.partitionBy("_slot", key).orderBy("_t")
     upto = w.rangeBetween(Window.unboundedPreceding, width)
     before = w.rangeBetween(Window.unboundedPreceding, -width - 1)
     counted = both.select(

@@ -23,12 +23,11 @@ from weathervane.functions.json import (
     is_number_type,
     is_string_type,
     json_double,
-    json_field,
     json_text,
     json_type,
     parse_json_value,
 )
-from weathervane.functions.parsing import is_finite, parse_alert_date, parse_temperature_text
+from weathervane.functions.parsing import decimal_number, is_finite, parse_alert_date
 from weathervane.schemas import (
     ALERT_COLUMNS,
     QUARANTINE_COLUMNS,
@@ -78,22 +77,21 @@ def classify_readings(raw: DataFrame) -> DataFrame:
     p = _parsed(raw)
     v = F.col("_v")
     typed = p.select(
-        *[c for c in p.columns if c not in ("_v",)],
+        "*",
         is_json_string(v, "$.station").alias("_station_ok"),
         is_json_string(v, "$.location").alias("_location_ok"),
         json_type(v, "$.temperature").alias("_temp_type"),
         json_text(v, "$.station").alias("station"),
         json_text(v, "$.location").alias("location"),
-        json_field(v, "$.temperature").alias("_temp"),
+        json_text(v, "$.temperature").alias("_temp_text"),
     )
-    # Each field's type is read once; the temperature's text or number is only
-    # extracted on the branch that needs it.
-    number = json_double(F.col("_temp"), "$")
-    temperature = (
-        F.when(is_string_type(F.col("_temp_type")), parse_temperature_text(json_text(F.col("_temp"), "$")))
-        .when(is_number_type(F.col("_temp_type")) & is_finite(number), number)
+    # Each step is a column of its own: Spark evaluates an expression anew wherever a
+    # branch repeats it.
+    number = F.when(is_string_type(F.col("_temp_type")), decimal_number(F.col("_temp_text"))).when(
+        is_number_type(F.col("_temp_type")), json_double(v, "$.temperature")
     )
-    typed = typed.withColumn("temperature", temperature)
+    typed = typed.withColumn("_number", number)
+    typed = typed.withColumn("temperature", F.when(is_finite(F.col("_number")), F.col("_number")))
     reason = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
         .when(F.col("_not_object"), F.lit(MALFORMED_JSON))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weathervane.plans.reports import ALL_REPORT_ROWS_QUERY, DEFAULT_AS_OF, REPORT_NAMES, REPORTS
 from weathervane.plans.sql import BAND_PAIRS, CLASSIFIED_ALERTS, CLASSIFIED_READINGS, with_ctes
-from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, STATION_FEED, stream_topic
+from weathervane.sources.records import ALERTS_TOPIC, READINGS_TOPIC, STATION_FEED, read_topic, stream_topic
 from weathervane.sources.workspace import new_run_dir, unsorted_writes
 from weathervane.streaming.fanout import fanout_table, start_fanout_streams
 from weathervane.streaming.ingest import start_ingest, typed_table
@@ -40,10 +40,12 @@ def wide_report(rows: DataFrame, report: int) -> DataFrame:
     return mine.groupBy(F.col("group_value").alias(group)).agg(*cols)
 
 
-def _cores(spark: SparkSession) -> int:
-    """Tasks to spread an archived topic's micro-batches over: an archive is
-    read in as few splits as it has files or row groups."""
-    return spark.sparkContext.defaultParallelism
+def _spread(spark: SparkSession, source_dir: str, *topics: str) -> int | None:
+    """Tasks to spread the topics' micro-batches over, or None if each topic has a file
+    for every core: an archive is read in as few splits as it has files or row groups."""
+    cores = spark.sparkContext.defaultParallelism
+    files = min(len(read_topic(spark, source_dir, topic).inputFiles()) for topic in topics)
+    return None if files >= cores else cores
 
 
 def _run(spark: SparkSession, source_dir: str, name: str, reports: tuple[int, ...], as_of: str | None) -> DataFrame:
@@ -55,7 +57,7 @@ def _run(spark: SparkSession, source_dir: str, name: str, reports: tuple[int, ..
         deployment,
         as_of,
         reports,
-        ingest_partitions=_cores(spark),
+        ingest_partitions=_spread(spark, source_dir, READINGS_TOPIC, ALERTS_TOPIC),
         keep_pairs=False,
     )
     return deployment.results.latest(spark)
@@ -129,7 +131,7 @@ def report_updates_publish_stream(
         stream_topic(spark, source_dir, ALERTS_TOPIC),
         deployment,
         as_of,
-        ingest_partitions=_cores(spark),
+        ingest_partitions=_spread(spark, source_dir, READINGS_TOPIC, ALERTS_TOPIC),
         keep_pairs=False,
     )
     return last_records(spark, deployment.results, deployment.run)
@@ -144,7 +146,7 @@ def reports_replay(spark: SparkSession, source_dir: str, as_of: str | None = DEF
         new_run_dir(spark, "stream-replay"),
         as_of,
         SINGLE_INPUT_REPORTS,
-        ingest_partitions=_cores(spark),
+        ingest_partitions=_spread(spark, source_dir, READINGS_TOPIC, ALERTS_TOPIC),
     )
 
 
@@ -158,7 +160,7 @@ def alert_reading_pairs_stream(spark: SparkSession, source_dir: str, as_of: str
         deployment,
         as_of,
         (),
-        ingest_partitions=_cores(spark),
+        ingest_partitions=_spread(spark, source_dir, READINGS_TOPIC, ALERTS_TOPIC),
         keep_pairs=True,
     )
     return spark.read.schema(pairs_schema(spark)).option("recursiveFileLookup", True).parquet(deployment.pairs)
@@ -168,7 +170,7 @@ def _ingest(spark: SparkSession, source_dir: str, topic: str, kind: str) -> Data
     root = new_run_dir(spark, f"stream-ingest-{kind}")
     raw = stream_topic(spark, source_dir, topic)
     with unsorted_writes(spark):
-        start_ingest(raw, kind, f"{root}/table", f"{root}/checkpoint", partitions=_cores(spark)).awaitTermination()
+        start_ingest(raw, kind, f"{root}/table", f"{root}/checkpoint", partitions=_spread(spark, source_dir, topic)).awaitTermination()
     return typed_table(spark, f"{root}/table", kind)
 
 
