@@ -10,7 +10,8 @@ from weathervane.operators.decode import decode_alerts, decode_readings
 from weathervane.operators.lateness import late_records
 from weathervane.plans.reports import alert_reading_pairs_of, all_report_rows
 from weathervane.streaming.archive import stream_archive
-from weathervane.streaming.repair import completed_pairs, repair_late_pairs
+from weathervane.streaming import repair
+from weathervane.streaming.repair import completed_pairs, pairs_of_late_records, repair_late_pairs
 from weathervane.streaming.runner import open_deployment
 
 
@@ -57,3 +58,15 @@ def test_stream_in_slices_and_repair_equal_batch(spark, topics, scratch):
     batch = {(r.report, r.group_value, r.metric): r.value for r in all_report_rows(readings, alerts, AS_OF).collect()}
     assert results == pytest.approx({k: v for k, v in batch.items() if k[0] in (7, 8, 9, 11)})
     assert repair_late_pairs(spark, *topics, deployment, AS_OF) == 0
+
+
+def test_repair_decodes_only_records_that_late_pairs_need(spark, monkeypatch):
+    # Made-up records: a late reading with an alert beside it, and many that are on time.
+    readings = raw(spark, [("1", reading("s1", "x", 5), 100 * i) for i in range(40)] + [("1", reading("s1", "x", 7), 52)])
+    alerts = raw(spark, [("1", alert("s1", "x", "red", "2024-01-01T12:00"), t) for t in (50, 900)])
+    decoded = []
+    for name in ("decode_readings", "decode_alerts"):
+        decode = getattr(repair, name)
+        monkeypatch.setattr(repair, name, lambda rows, decode=decode: decoded.append(rows.count()) or decode(rows))
+    assert [key(r) for r in pairs_of_late_records(readings, alerts, AS_OF).collect()] == [(0, 0, 0, 40)]
+    assert sum(decoded) == 2
